@@ -28,7 +28,7 @@ def normalize_species_column(
     col = F.col(name) if isinstance(name, str) else name
     if vocabulary is None:
         return F.coalesce(col, F.lit(UNKNOWN))
-    lowered = F.lower(col)
+    lowered = F.lower(col.cast("string"))
     result = F.lit(UNKNOWN)
     for word in reversed(list(vocabulary)):
         result = F.when(lowered.contains(word), F.lit(word)).otherwise(result)
