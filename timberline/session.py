@@ -13,12 +13,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the plans assume: adaptive execution re-plans joins and splits skewed
-# partitions at run time; timestamps are UTC.
+# partitions at run time; timestamps are UTC; a report row holds a whole nested
+# report, so the vectorized Parquet reader decodes fewer rows per batch; large
+# streaming state (the set of distinct stems) lives in RocksDB.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
@@ -27,9 +33,14 @@ def recommended_conf() -> dict[str, str]:
     return dict(RECOMMENDED_CONF)
 
 
-def local_session(cores: int = 8, app: str = "timberline", shuffle_partitions: int | None = None) -> SparkSession:
+def local_session(
+    cores: int = 8,
+    app: str = "timberline",
+    shuffle_partitions: int | None = None,
+    memory: str = "8g",
+) -> SparkSession:
     """A local session with the recommended settings, for tests and one-machine use."""
-    builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
+    builder = SparkSession.builder.master(f"local[{cores}]").appName(app).config("spark.driver.memory", memory)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.ui.enabled", "false").config(
