@@ -5,7 +5,8 @@ from __future__ import annotations
 from timberline.operators import measures as M
 from timberline.operators import reports as R
 from timberline.plans import extraction
-from timberline.sources.tables import read_harvest_reports
+from timberline.schema import REPORT_SCHEMA
+from timberline.sources.tables import table_path
 
 
 def _plan(df) -> str:
@@ -18,6 +19,7 @@ def test_no_python_evaluation_in_extraction(spark, sf0001):
 
 
 def test_stem_measures_add_no_exchange(spark, sf0001):
-    stems = R.valid_stems(R.explode_stems(R.valid_reports(read_harvest_reports(spark, sf0001))))
+    raw = spark.read.schema(REPORT_SCHEMA).parquet(table_path(sf0001, "harvest_reports"))
+    stems = R.valid_stems(R.explode_stems(R.valid_reports(raw)))
     plan = _plan(M.stem_measures(stems.select("worksite_id", "stem")))
     assert "Exchange" not in plan
