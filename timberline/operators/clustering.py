@@ -147,11 +147,12 @@ def cluster_report(
     ``k`` defaults to the number of centres; clusters without a centre get a
     null centroid, clusters without points get zero counts. ``labels`` lists
     every label seen, sorted, and ``label_counts`` maps each of them to the
-    cluster's count.
+    cluster's count. A null label is reported as ``unknown``.
     """
     spark = predictions.sparkSession
     k = len(centres) if k is None else k
-    counts = cluster_label_counts(predictions)
+    labelled = predictions.withColumn("label", F.coalesce(F.col("label"), F.lit("unknown")))
+    counts = cluster_label_counts(labelled)
     per_cluster = counts.groupBy(F.col("prediction").alias("cluster")).agg(
         F.sum("count").cast("bigint").alias("instances"),
         F.map_from_entries(F.collect_list(F.struct("label", "count"))).alias("seen"),

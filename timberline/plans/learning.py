@@ -176,7 +176,8 @@ def kmeans_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_repeat(F.lit(0.0), width),
     )
     points = emb.select(
-        F.col("label").cast("string").alias("label"), array_to_vector(values).alias("features")
+        F.coalesce(F.col("label").cast("string"), F.lit("unknown")).alias("label"),
+        array_to_vector(values).alias("features"),
     ).checkpoint()
     fitted = C.fit_kmeans(points, 10, 20, 12345)
     model = C.renumbered_model(fitted)
