@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from timberline.plans import extraction, worksites
+from timberline.plans import analytics, extraction, worksites
 from timberline.plans import oracle_sql as sql
 
 CASES = {
@@ -19,12 +19,25 @@ CASES = {
     "attach_species": (extraction.attach_species, sql.ATTACH_SPECIES_SQL),
     "stem_dataset": (extraction.stem_dataset, sql.STEM_DATASET_SQL),
     "species_groups": (extraction.species_groups, sql.SPECIES_GROUPS_SQL),
+    "worksite_bounding_box": (worksites.worksite_bounding_box, sql.WORKSITE_BOUNDING_BOX_SQL),
+    "duplicate_stem_audit": (analytics.duplicate_stem_audit, sql.DUPLICATE_STEM_AUDIT_SQL),
+    "conflicting_stem_versions": (analytics.conflicting_stem_versions, sql.CONFLICTING_STEM_VERSIONS_SQL),
+    "top_worksites_by_volume": (analytics.top_worksites_by_volume, sql.TOP_WORKSITES_BY_VOLUME_SQL),
+    "worksite_species_volume": (analytics.worksite_species_volume, sql.WORKSITE_SPECIES_VOLUME_SQL),
+    "dbh_class_distribution": (analytics.dbh_class_distribution, sql.DBH_CLASS_DISTRIBUTION_SQL),
+    "stems_without_volume": (analytics.stems_without_volume, sql.STEMS_WITHOUT_VOLUME_SQL),
+    "worksite_dataset": (extraction.worksite_dataset, sql.WORKSITE_DATASET_SQL),
+    "species_percentages": (extraction.species_percentages, sql.SPECIES_PERCENTAGES_SQL),
+    "filter_harvest_dates": (extraction.filter_harvest_dates, sql.FILTER_HARVEST_DATES_SQL),
+    "late_report_audit": (analytics.late_report_audit, sql.LATE_REPORT_AUDIT_SQL),
 }
 
 
 def _norm(v):
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
+    if isinstance(v, list):
+        return tuple(v)
     return v
 
 

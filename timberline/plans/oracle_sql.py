@@ -59,7 +59,7 @@ species AS (
 ),
 attached AS (
     SELECT m.worksite_id, m.stem_key, m.Length, m.Volume, m.DBH, m.species_key,
-           sp.SpeciesGroupName
+           sp.SpeciesGroupName, m.sid
     FROM measures m
     JOIN (SELECT ID, GroupKey, min(SpeciesGroupName) AS SpeciesGroupName
           FROM species WHERE GroupKey IS NOT NULL GROUP BY ID, GroupKey) sp
@@ -97,10 +97,104 @@ SELECT m.worksite_id, m.stem_key,
 FROM measures m JOIN stems s ON s.sid = m.sid
 """
 
-ATTACH_SPECIES_SQL = _STEMS + "SELECT * FROM attached"
+ATTACH_SPECIES_SQL = _STEMS + """
+SELECT worksite_id, stem_key, Length, Volume, DBH, species_key, SpeciesGroupName FROM attached
+"""
 
 STEM_DATASET_SQL = _STEMS + """
 SELECT Length, Volume, DBH, SpeciesGroupName FROM attached
 """
 
 SPECIES_GROUPS_SQL = _STEMS + "SELECT ID, SpeciesGroupName, GroupKey FROM species"
+
+# Species label: the first vocabulary word found in the lower-cased name.
+_LABEL = """CASE WHEN SpeciesGroupName IS NULL THEN 'unknown'
+     WHEN contains(lower(SpeciesGroupName), 'gran') THEN 'gran'
+     WHEN contains(lower(SpeciesGroupName), 'tall') THEN 'tall'
+     WHEN contains(lower(SpeciesGroupName), 'björk') THEN 'björk'
+     WHEN contains(lower(SpeciesGroupName), 'löv') THEN 'löv'
+     WHEN contains(lower(SpeciesGroupName), 'contorta') THEN 'contorta'
+     ELSE 'unknown' END"""
+
+WORKSITE_BOUNDING_BOX_SQL = _STEMS + """
+SELECT worksite_id, min(lat) AS min_lat, max(lat) AS max_lat, min(lon) AS min_lon,
+       max(lon) AS max_lon, avg(lat) AS mean_lat, avg(lon) AS mean_lon,
+       count(*) FILTER (WHERE lat IS NOT NULL AND lon IS NOT NULL) AS positioned
+FROM (SELECT worksite_id, stem.StemCoordinates[1].Latitude._VALUE AS lat,
+             stem.StemCoordinates[1].Longitude._VALUE AS lon FROM stems)
+GROUP BY worksite_id
+"""
+
+DUPLICATE_STEM_AUDIT_SQL = _STEMS + """
+SELECT v.worksite_id, v.received, d.distinct_stems, v.received - d.distinct_stems AS repeated,
+       d.distinct_keys
+FROM (SELECT worksite_id, count(*) AS received FROM valid_stems GROUP BY worksite_id) v
+JOIN (SELECT worksite_id, count(*) AS distinct_stems, count(DISTINCT stem.StemKey) AS distinct_keys
+      FROM stems GROUP BY worksite_id) d USING (worksite_id)
+"""
+
+CONFLICTING_STEM_VERSIONS_SQL = _STEMS + """
+SELECT worksite_id, stem.StemKey AS stem_key, count(*) AS versions,
+       list_sort(list_distinct(list(stem.SingleTreeProcessedStem.DBH))) AS dbh_values
+FROM stems GROUP BY worksite_id, stem.StemKey HAVING count(*) >= 2
+"""
+
+TOP_WORKSITES_BY_VOLUME_SQL = _STEMS + """
+SELECT CAST(row_number() OVER (ORDER BY volume DESC, worksite_id) AS INTEGER) AS rank,
+       worksite_id, volume, stems
+FROM (SELECT worksite_id, sum(Volume) AS volume, count(*) AS stems FROM measures GROUP BY worksite_id)
+WHERE volume IS NOT NULL
+ORDER BY rank LIMIT 10
+"""
+
+WORKSITE_SPECIES_VOLUME_SQL = _STEMS + f"""
+SELECT worksite_id, label, count(*) AS stems, sum(Volume) AS volume, avg(DBH) AS mean_dbh
+FROM (SELECT *, {_LABEL} AS label FROM attached)
+GROUP BY worksite_id, label
+"""
+
+DBH_CLASS_DISTRIBUTION_SQL = _STEMS + f"""
+SELECT label, dbh_class, count(*) AS stems, sum(Volume) AS volume, avg(Length) AS mean_length
+FROM (SELECT *, {_LABEL} AS label, CAST(floor(DBH / 20) * 20 AS BIGINT) AS dbh_class FROM attached)
+GROUP BY label, dbh_class
+"""
+
+STEMS_WITHOUT_VOLUME_SQL = _STEMS + """
+SELECT s.worksite_id AS id, s.n AS summary_stems, coalesce(a.n, 0) AS dataset_stems,
+       s.n - coalesce(m.n, 0) AS no_m3sub, coalesce(m.n, 0) - coalesce(a.n, 0) AS no_species
+FROM (SELECT worksite_id, count(*) AS n FROM stems GROUP BY worksite_id) s
+LEFT JOIN (SELECT worksite_id, count(*) AS n FROM measures GROUP BY worksite_id) m USING (worksite_id)
+LEFT JOIN (SELECT worksite_id, count(*) AS n FROM attached GROUP BY worksite_id) a USING (worksite_id)
+"""
+
+WORKSITE_DATASET_SQL = _STEMS + """
+SELECT worksite_id, min(Length) AS min_length, max(Length) AS max_length,
+       avg(Length) AS mean_length, count(*) AS trees
+FROM attached GROUP BY worksite_id
+"""
+
+SPECIES_PERCENTAGES_SQL = _STEMS + """
+SELECT worksite_id, SpeciesGroupName, count(*) AS stems,
+       CAST(count(*) AS DOUBLE) * 100.0 / sum(count(*)) OVER (PARTITION BY worksite_id) AS percent
+FROM attached GROUP BY worksite_id, SpeciesGroupName
+"""
+
+FILTER_HARVEST_DATES_SQL = _STEMS + """
+SELECT a.worksite_id, a.stem_key, s.stem.HarvestDate AS harvest_date, a.Length, a.Volume, a.DBH,
+       a.SpeciesGroupName
+FROM attached a JOIN stems s ON s.sid = a.sid
+WHERE s.stem.HarvestDate >= DATE '2025-06-01' AND s.stem.HarvestDate < DATE '2025-09-01'
+"""
+
+LATE_REPORT_AUDIT_SQL = _STEMS + """
+SELECT worksite_id, count(*) AS reports,
+       count(*) FILTER (WHERE epoch_us(received_at) >
+                        ((last_harvest - DATE '1970-01-01') + 31) * 86400000000) AS late,
+       CAST(max(CAST(floor(epoch_us(received_at) / 86400000000) AS BIGINT)
+                - (last_harvest - DATE '1970-01-01')) AS INTEGER) AS max_delay_days
+FROM (SELECT worksite_id, received_at,
+             (SELECT max(s.HarvestDate) FROM (SELECT unnest(Stem) AS s)) AS last_harvest
+      FROM valid)
+WHERE last_harvest IS NOT NULL
+GROUP BY worksite_id
+"""
