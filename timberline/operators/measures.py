@@ -38,8 +38,8 @@ def stem_measures(
     entry values over all logs (null if all are null). With
     ``length="total"`` ``Length`` sums the measured log lengths; with
     ``length="first_log"`` it is the first log's length times the number of
-    entries, which is the formula of the original application's stored
-    datasets. ``extra`` may add ``harvest_date``, ``latitude`` and
+    entries, the formula older stored datasets were built with, kept so new
+    extracts can be compared with them. ``extra`` may add ``harvest_date``, ``latitude`` and
     ``longitude`` (from the first coordinate).
     """
     if length not in LENGTH_MODES:

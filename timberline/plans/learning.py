@@ -16,7 +16,7 @@ from timberline.sources.tables import read_harvest_reports, read_table
 
 # A fixed three-cluster model over (Length, Volume, DBH): short thin stems,
 # medium stems and long thick stems.
-REFERENCE_CENTRES = [[1200.0, 0.2, 180.0], [2000.0, 0.5, 250.0], [2800.0, 1.0, 330.0]]
+FIXED_CENTRES = [[1200.0, 0.2, 180.0], [2000.0, 0.5, 250.0], [2800.0, 1.0, 330.0]]
 
 # The clustering form's defaults.
 DEFAULTS = {"k": 3, "iterations": 20, "ratio": 0.77, "seed": 12345, "centroid_seed": 12345}
@@ -34,7 +34,7 @@ def _points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _assigned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model = C.NearestCentreModel(centres=REFERENCE_CENTRES)
+    model = C.NearestCentreModel(centres=FIXED_CENTRES)
     return model.transform(_points(spark, tables_dir))
 
 
@@ -63,32 +63,32 @@ def kmeans_fit_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kmeans_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each point with the index of its nearest reference centre."""
+    """Each point with the index of its nearest fixed centre."""
     return FE.features_as_array(_assigned(spark, tables_dir)).select("features", "prediction", "label")
 
 
 def cluster_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Points per reference cluster."""
+    """Points per fixed cluster."""
     return C.cluster_sizes(_assigned(spark, tables_dir))
 
 
 def cluster_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Points per label and reference cluster."""
+    """Points per label and fixed cluster."""
     return C.cluster_label_counts(_assigned(spark, tables_dir))
 
 
 def cluster_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Report of the reference clusters over all points."""
-    return C.cluster_report(_assigned(spark, tables_dir), REFERENCE_CENTRES, 3)
+    """Report of the fixed clusters over all points."""
+    return C.cluster_report(_assigned(spark, tables_dir), FIXED_CENTRES, 3)
 
 
 def cluster_label_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each label's share of its reference cluster."""
+    """Each label's share of its fixed cluster."""
     return C.cluster_label_shares(C.cluster_label_counts(_assigned(spark, tables_dir)))
 
 
 def percent_correct(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Majority-label accuracy of the reference clusters."""
+    """Majority-label accuracy of the fixed clusters."""
     return C.percent_correct(_assigned(spark, tables_dir))
 
 
@@ -105,9 +105,9 @@ def run_kmeans_clustering_all(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def score_with_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Save the reference model, reload it and score one worksite's stems."""
-    model = C.NearestCentreModel(centres=REFERENCE_CENTRES)
-    path = work_dir(spark, "models") + "/reference_kmeans"
+    """Save the fixed-centre model, reload it and score one worksite's stems."""
+    model = C.NearestCentreModel(centres=FIXED_CENTRES)
+    path = work_dir(spark, "models") + "/fixed_centres"
     model.save(path)
     loaded = C.NearestCentreModel.load(path)
     if loaded.getCentres() != model.getCentres():
