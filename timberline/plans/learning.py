@@ -255,7 +255,7 @@ def serve_ml_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).checkpoint()
     datasets = {r["name"] for r in reviewed.filter("accepted").select("name").collect()}
     queue = read_table(spark, tables_dir, "ml_requests").orderBy("requested_at", "run_id").collect()
-    done: dict[tuple, list] = {}
+    done: dict[tuple, list | str] = {}
     out = []
     for r in queue:
         reason, args = _check_ml_request(r, datasets)
