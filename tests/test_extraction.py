@@ -169,3 +169,14 @@ def test_species_name_conflicts(spark):
     reports = _site(spark, [X.report(["A"], [(1, "Tall"), (1, "tall"), (2, "Gran")], [s1])])
     rows = SP.species_name_conflicts(SP.species_groups(R.valid_reports(reports))).collect()
     assert [(r["GroupKey"], list(r["names"]), r["chosen"]) for r in rows] == [(1, ["Tall", "tall"], "Tall")]
+
+
+def test_stem_taper(spark):
+    s1 = X.stem(1, 1, 200, [(400, [("m3sub", 0.5)]), (300, [("m3sub", 0.25)])])
+    doc = X.report(["A"], [(1, "Gran")], [s1])
+    doc = doc.replace("<LogLength>400</LogLength>", "<LogLength>400</LogLength><LogDiameter logDiameterCategory=\"Butt ub\">300</LogDiameter>")
+    doc = doc.replace("<LogLength>300</LogLength>", "<LogLength>300</LogLength><LogDiameter logDiameterCategory=\"Top ub\">160</LogDiameter>")
+    stems = R.distinct_valid_stems(_site(spark, [doc]))
+    row = M.stem_taper(stems).first()
+    assert (row["butt_ub"], row["top_ub"], row["length_cm"]) == (300, 160, 700)
+    assert row["taper_mm_per_m"] == 20.0

@@ -127,3 +127,26 @@ def bark_measures(stems: DataFrame) -> DataFrame:
         S.stem_volume(stem, "m3sub").alias("volume_ub"),
         S.stem_volume(stem, "m3sob").alias("volume_ob"),
     )
+
+
+def stem_taper(stems: DataFrame) -> DataFrame:
+    """Under-bark diameter loss per metre of stem, from butt to top.
+
+    ``taper_mm_per_m`` is (first log's butt diameter - last log's top
+    diameter) divided by the total measured length in metres; null when a
+    diameter is missing or the length is not positive.
+    """
+    stem = F.col("stem")
+    logs = stem["SingleTreeProcessedStem"]["Log"]
+    butt = S.log_diameter(F.get(logs, 0), BUTT_UB)
+    top = S.log_diameter(F.get(logs, F.size(logs) - 1), TOP_UB)
+    length = S.stem_total_length(stem)
+    taper = F.when(length > 0, (butt - top) / (length / F.lit(100.0)))
+    return stems.select(
+        "worksite_id",
+        stem["StemKey"].alias("stem_key"),
+        butt.alias("butt_ub"),
+        top.alias("top_ub"),
+        length.alias("length_cm"),
+        taper.alias("taper_mm_per_m"),
+    )

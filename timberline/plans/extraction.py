@@ -159,3 +159,8 @@ def species_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SP.species_name_conflicts(SP.species_groups(R.valid_reports(_reports(spark, tables_dir))))
 
 
+
+
+def stem_taper(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Under-bark diameter loss per metre for every distinct valid stem."""
+    return M.stem_taper(_stems(spark, tables_dir))
