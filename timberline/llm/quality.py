@@ -197,6 +197,16 @@ def score(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     return blocks.documents(docs).mapInArrow(rows, "doc_id long, score double")
 
 
+def good(docs: DataFrame, model: AdditiveModel, least: float = 0.3) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores at least ``least``."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in blocks.cut(batches):
+            yield from table.filter(pa.array(model.score(features(table["text"])) >= least)).to_batches()
+
+    return docs.mapInArrow(rows, docs.schema)
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document; 1 is predicted from a score of 0.3."""
     docs = blocks.read(spark, tables_dir, "documents")
