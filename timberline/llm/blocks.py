@@ -22,7 +22,10 @@ from pyspark.sql import functions as F
 
 from timberline.session import work_dir
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
+#: Texts that one step in a task works on, and what Spark hands a task's Python side at once.
+STEP_BYTES = 2 << 20
+BATCH_BYTES = 8 << 20
 BUCKET_KEYS = 1 << 20
 
 
@@ -33,14 +36,20 @@ def stored(df: DataFrame, job: str, compression: str = "zstd") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Bound the bytes of a batch, as rows of text may be large: sets ``spark.sql.execution.arrow.maxBytesPerBatch``."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def documents(docs: DataFrame, *columns: str) -> DataFrame:
     """``doc_id`` as long and ``text`` (null: empty), without rows that have no id."""
+    small_batches(docs.sparkSession)
     return docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), *columns
     )
 
 
-def cut(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES) -> Iterator[pa.Table]:
+def cut(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = STEP_BYTES) -> Iterator[pa.Table]:
     """Consecutive rows in tables of at most ``size`` bytes of ``column``; a larger row is alone."""
     held, held_bytes = [], 0
     for batch in batches:

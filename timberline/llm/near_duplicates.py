@@ -144,7 +144,7 @@ def confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words: int
                 yield batch.select(["a", "b"]).filter(pa.array(same))
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in blocks.cut(batches, size=blocks.BLOCK_BYTES // 2):
+        for table in blocks.cut(batches, size=blocks.STEP_BYTES // 2):
             left, left_at = text.distinct(*shingles(table["text"], words))
             right, right_at = text.distinct(*shingles(table["other"], words))
             keep = np.zeros(len(table), bool)

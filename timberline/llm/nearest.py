@@ -68,6 +68,7 @@ def _scored(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 def top_k(vectors: DataFrame, queries: F.Column, k: int = 20, scale: int = 64) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best rows; ties go to smaller ids."""
+    blocks.small_batches(vectors.sparkSession)
     usable = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"), queries.alias("asks")).where(
         F.col("vec_id").isNotNull()
         & F.col("embedding").isNotNull()

@@ -280,6 +280,7 @@ def main_text(page: str, content: str, constant: frozenset[int]) -> str:
 
 def page_texts(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of every page."""
+    blocks.small_batches(pages.sparkSession)
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
     pages = pages.where(F.col("page_id").isNotNull()).select(
         F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host")

@@ -204,6 +204,7 @@ def good(docs: DataFrame, model: AdditiveModel, least: float = 0.3) -> DataFrame
         for table in blocks.cut(batches):
             yield from table.filter(pa.array(model.score(features(table["text"])) >= least)).to_batches()
 
+    blocks.small_batches(docs.sparkSession)
     return docs.mapInArrow(rows, docs.schema)
 
 

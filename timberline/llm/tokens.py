@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from timberline.llm.text import STEP, mix, powers
 
-_REMEMBERED = 300_000
+_REMEMBERED = 200_000
 _SPACE, _LETTER, _NUMBER, _OTHER, _UNSEEN = range(5)
 #: Code points of Unicode's White_Space property.
 _SPACES = {*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000}
