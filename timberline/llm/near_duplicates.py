@@ -12,10 +12,11 @@ sets overlap by the threshold agree in at least ``least_matches`` coordinates
   common, and so are hardly ever posted.
 
 Members of a posting list are first compared with the list's smallest id. Links
-confirmed on the full sets join texts into components; then only members that
-are still in different components are compared with each other, by signature and
-in bounded pieces of a list. So large groups of near copies aren't expanded into
-all their pairs, and no link between texts of different components is left out.
+confirmed on the full sets join texts into components. Lists whose members are
+still in different components form families, and a family's texts are compared
+with each other, in pieces of bounded size, over an index of their shingles. Only
+links that join two components leave a piece. So large groups of near copies
+aren't expanded into all their pairs, and no link that matters is left out.
 
 Null or empty texts have no shingles and are linked with nothing. Rows without
 ``doc_id`` are left out; repeated rows give repeated results.
@@ -34,7 +35,7 @@ from timberline.llm import blocks, text
 from timberline.llm.components import components
 
 COORDINATES = 64
-#: Members of a posting list that are compared with each other in one piece.
+#: Texts that are compared with each other in one piece.
 PIECE = 2048
 
 
@@ -162,46 +163,58 @@ def confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words: int
     return joined.select("a", "b", "text", "other").mapInArrow(check, "a long, b long")
 
 
-def apart(posted: DataFrame, labels: DataFrame, classes: DataFrame, matches: int) -> DataFrame:
-    """Pairs of one posting list that agree often enough but are in different components."""
+def apart(posted: DataFrame, labels: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between different components, of texts that posting lists bring together."""
     member = posted.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
-    mixed = (
-        member.groupBy("key")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
-        .where("low < high")
-        .select("key", F.ceil(F.col("members") / PIECE).cast("int").alias("parts"))
+    mixed = member.groupBy("key").agg(F.min("doc_id").alias("first"), F.min("component").alias("low"), F.max("component").alias("high"))
+    together = blocks.stored(
+        member.join(mixed.where("low < high"), "key").select("doc_id", "component", "first").distinct(), "together"
     )
-    own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
+    families = components(together.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
+    families = families.select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
+    parts = families.groupBy("family").agg(F.ceil(F.count("*") / PIECE).cast("int").alias("parts"))
     pieces = (
-        member.join(mixed, "key")
-        .withColumn("own", own)
+        together.select("doc_id", "component").distinct()
+        .join(families, "doc_id")
+        .join(parts, "family")
+        .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .withColumn("piece", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")))
-        .withColumn("across", F.col("own") != F.col("other"))
-        .join(classes.select("doc_id", "signature"), "doc_id")
+        .withColumn("piece", F.xxhash64("family", F.least("own", "other"), F.greatest("own", "other")))
+        .join(texts, "doc_id")
+        .select("piece", "doc_id", "component", "text")
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in runs(batches, "piece"):
-            ids, component = table["doc_id"].to_numpy(), table["component"].to_numpy()
-            own, across = table["own"].to_numpy(), table["across"].to_numpy(zero_copy_only=False).any()
-            found = matrix(table["signature"])
-            for i in range(len(ids) - 1):
-                rest = slice(i + 1, None)
-                able = component[rest] != component[i]
-                if across:
-                    able &= own[rest] != own[i]
-                at = np.flatnonzero(able) + i + 1
-                at = at[(found[at] == found[i]).sum(1) >= matches]
-                if len(at):
-                    yield pa.RecordBatch.from_pydict(
-                        {"a": np.maximum(ids[at], ids[i]), "b": np.minimum(ids[at], ids[i])}
-                    )
-
-    dealt = pieces.repartition("piece").sortWithinPartitions("piece")
-    return dealt.mapInArrow(compare, "a long, b long").distinct()
+            ids = table["doc_id"].to_numpy()
+            found = _links(*text.distinct(*shingles(table["text"], words)), table["component"].to_numpy(), percent)
+            left, right = ids[[a for a, _ in found]], ids[[b for _, b in found]]
+            yield pa.RecordBatch.from_pydict({"a": np.maximum(left, right), "b": np.minimum(left, right)})
+
+    return pieces.repartition("piece").sortWithinPartitions("piece").mapInArrow(compare, "a long, b long")
+
+
+def _links(sets: np.ndarray, offsets: np.ndarray, component: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Pairs of sets that reach the threshold and join two components, counted over an index of the shingles."""
+    component, sizes = component.copy(), np.diff(offsets)
+    keys, codes, often = np.unique(sets, return_inverse=True, return_counts=True)
+    owners = np.repeat(np.arange(len(sizes)), sizes)[np.argsort(codes, kind="stable")]
+    begin, found = np.cumsum(often) - often, []
+    for i in range(len(sizes)):
+        if (component == component[i]).all():
+            break
+        own = codes[offsets[i] : offsets[i + 1]]
+        own = own[often[own] > 1]
+        count = often[own]
+        at = np.repeat(begin[own] - (np.cumsum(count) - count), count) + np.arange(int(count.sum()))
+        common = np.bincount(owners[at], minlength=len(sizes))
+        for j in np.flatnonzero(100 * common >= percent * np.maximum(sizes + sizes[i] - common, 1)).tolist():
+            if component[j] != component[i]:
+                component[component == component[j]] = component[i]
+                found.append((i, j))
+    return found
 
 
 def runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
@@ -242,8 +255,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     stars = posted.join(lists, "key").where("doc_id > b").select(F.col("doc_id").alias("a"), "b").distinct()
     links = blocks.stored(confirmed(stars, classes, texts, words, percent, matches), "links")
     labels = components(links)
-    rest = apart(posted, labels, classes, matches)
-    more = blocks.stored(confirmed(rest, classes, texts, words, percent, matches), "links")
+    more = blocks.stored(apart(posted, labels, texts, words, percent), "links")
     if more.head(1):
         labels = components(links.union(more))
     return (
