@@ -172,3 +172,40 @@ def approx_dbh_quantiles(attached: DataFrame, accuracy: int = 10000) -> DataFram
             F.col("q")[2].alias("q75"),
         )
     )
+
+
+def worksite_daily_production(measures: DataFrame) -> DataFrame:
+    """Stems and volume per worksite and harvest day; stems without a date share a null day."""
+    return measures.groupBy("worksite_id", F.col("harvest_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("stems"), F.sum("Volume").alias("volume")
+    )
+
+
+def log_diameter_classes(logs: DataFrame, width: int = 20) -> DataFrame:
+    """Logs and volume per class of ``width`` mm of top diameter and measured log length."""
+    top_class = (F.floor(F.col("top_diameter") / width) * width).cast("bigint")
+    return logs.groupBy(top_class.alias("top_class"), "log_length").agg(
+        F.count(F.lit(1)).alias("logs"), F.sum("volume").alias("volume")
+    )
+
+
+def first_senders(stems: DataFrame) -> DataFrame:
+    """Distinct stems with the file of the earliest-received report that has them (ties: lowest id)."""
+    return (
+        stems.groupBy("worksite_id", "stem")
+        .agg(F.min(F.struct("received_at", "report_id", "source_file")).alias("first"))
+        .select("worksite_id", "stem", F.col("first.source_file").alias("source_file"))
+    )
+
+
+def machine_production(volumes: DataFrame) -> DataFrame:
+    """Production per machine and month; a machine is the folder that directly holds its report files."""
+    folder = F.regexp_extract("source_file", r"([^/]+)/[^/]*$", 1)
+    return volumes.groupBy(
+        F.when(folder != "", folder).alias("machine"), F.trunc("harvest_date", "month").alias("month")
+    ).agg(
+        F.count(F.lit(1)).alias("stems"),
+        F.sum("Volume").alias("volume"),
+        F.countDistinct("worksite_id").alias("worksites"),
+        F.countDistinct("harvest_date").alias("active_days"),
+    )

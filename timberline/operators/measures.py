@@ -107,6 +107,27 @@ def log_dataset(stems: DataFrame, category: str = UNDER_BARK) -> DataFrame:
     )
 
 
+def stem_volumes(stems: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Harvest date and under-bark volume of every stem, also of those without a volume (null)."""
+    stem = F.col("stem")
+    return stems.select(
+        "worksite_id",
+        stem["HarvestDate"].alias("harvest_date"),
+        S.stem_volume(stem, UNDER_BARK).alias("Volume"),
+        *keep,
+    )
+
+
+def log_tops(stems: DataFrame) -> DataFrame:
+    """Top diameter under bark, length and under-bark volume of every log."""
+    log = F.col("log")
+    return _logs(stems).select(
+        S.log_diameter(log, TOP_UB).alias("top_diameter"),
+        log["LogMeasurement"]["LogLength"].alias("log_length"),
+        S.log_volume(log, UNDER_BARK).alias("volume"),
+    )
+
+
 def bark_measures(stems: DataFrame) -> DataFrame:
     """Under- and over-bark butt and top diameters and volumes per stem.
 

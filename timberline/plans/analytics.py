@@ -107,3 +107,20 @@ def request_selection_dataset(spark: SparkSession, tables_dir: str) -> DataFrame
     attached = D.attached_stems(reports)
     requests = read_table(spark, tables_dir, "extract_requests")
     return Q.request_selection_dataset(requests, summary, attached)
+
+
+def worksite_daily_production(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stems and under-bark volume per worksite and harvest day, for productivity follow-up."""
+    return A.worksite_daily_production(M.stem_volumes(_stems(spark, tables_dir)))
+
+
+def log_diameter_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logs and under-bark volume per top diameter class and log length, the usual bucking outcome table."""
+    return A.log_diameter_classes(M.log_tops(_stems(spark, tables_dir)))
+
+
+def machine_production(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stems and volume per harvester and harvest month, each stem credited to the machine that sent it first."""
+    valid = R.valid_reports(read_harvest_reports(spark, tables_dir), keep=("received_at", "source_file"))
+    stems = R.valid_stems(R.explode_stems(valid, keep=("received_at", "source_file")))
+    return A.machine_production(M.stem_volumes(A.first_senders(stems), keep=("source_file",)))

@@ -1,7 +1,7 @@
 """Read the stored tables a job works on.
 
 Each table is one Parquet dataset named ``<name>.parquet`` inside a folder.
-Column pruning and filters reach the Parquet scan, nested fields included.
+Columns that a job doesn't use aren't read.
 """
 
 from __future__ import annotations
@@ -21,20 +21,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A report row holds a whole report, so a table stored as a few large row
-    groups would otherwise be exploded and validated by a few tasks. Inputs
-    that already split into enough partitions are returned unchanged, so a
-    large table is never shuffled here.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def read_harvest_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored report table with the fixed report schema (no inference)."""
-    return spread(spark.read.schema(REPORT_SCHEMA).parquet(table_path(tables_dir, "harvest_reports")))
+    return spark.read.schema(REPORT_SCHEMA).parquet(table_path(tables_dir, "harvest_reports"))
