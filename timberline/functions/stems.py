@@ -21,6 +21,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def content_digest(value: Column | str) -> Column:
+    """SHA-256 of a nested value's JSON text, nulls written out.
+
+    Values with one digest are equal in every nested field. Rows can so be
+    compared by their whole content without sending it over the network.
+    """
+    return F.sha2(F.to_json(_col(value), {"ignoreNullFields": "false"}), 256)
+
+
 def worksite_id_of(object_definition: Column | str) -> Column:
     """The worksite id of a report: its first object's ``ObjectUserID`` text."""
     return F.get(_col(object_definition), 0)["ObjectUserID"]["_VALUE"]

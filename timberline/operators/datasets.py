@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from timberline.functions.stems import first_coordinate
-from timberline.operators.measures import stem_measures
+from timberline.operators.measures import distinct_stem_measures
 from timberline.operators.reports import (
-    dedup_stems,
     explode_stems,
     select_report_worksites,
     valid_reports,
@@ -31,14 +30,12 @@ def attached_stems(
     """Distinct valid stems with measures and species names, keys kept.
 
     The whole extraction: valid reports, worksite selection (applied to the
-    reports before anything is exploded), explode, stem checks, dedup,
-    in-stem measures, species dimension and join. The reports are read twice,
-    once for stems and once for the species lists; each read prunes the
-    nested columns it needs.
+    reports before anything is exploded), explode, stem checks, in-stem
+    measures, dedup, species dimension and join. The reports are read twice,
+    once for stems and once for the species lists.
     """
     selected = valid_reports(select_report_worksites(reports, worksites))
-    stems = dedup_stems(valid_stems(explode_stems(selected)))
-    measures = stem_measures(stems, length=length, extra=extra)
+    measures = distinct_stem_measures(valid_stems(explode_stems(selected)), length=length, extra=extra)
     return attach_species(measures, species_groups(selected))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,12 +64,17 @@ def features_as_array(points: DataFrame, column: str = "features") -> DataFrame:
 def train_test_split(points: DataFrame, ratio: float = 0.77, seed: int | None = 12345) -> DataFrame:
     """Tag each row ``train`` with probability ``ratio``, else ``test``.
 
-    One pass with a seeded uniform draw per row: the same seed, input and
-    partitioning give the same split; ``seed=None`` draws a random seed.
+    A seeded uniform draw per row, after the rows of each partition are put in
+    order: the same seed, input and partitioning give the same split, in
+    whatever order a shuffle delivers rows. ``seed=None`` draws a random seed.
     Persist or checkpoint the result before using both sides.
     """
     draw = F.rand(seed) if seed is not None else F.rand()
-    return points.withColumn("split", F.when(draw < F.lit(ratio), "train").otherwise("test"))
+    order = [
+        vector_to_array(F.col(f.name)) if isinstance(f.dataType, VectorUDT) else F.col(f.name)
+        for f in points.schema.fields
+    ]
+    return points.sortWithinPartitions(*order).withColumn("split", F.when(draw < F.lit(ratio), "train").otherwise("test"))
 
 
 def keyed_split(key: Column, ratio: float = 0.77, salt: str = "12345") -> Column:

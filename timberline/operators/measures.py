@@ -30,6 +30,7 @@ def stem_measures(
     length: str = "total",
     category: str = UNDER_BARK,
     extra: Sequence[str] = (),
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Length, volume, DBH and species key of each stem with a volume entry.
 
@@ -38,9 +39,9 @@ def stem_measures(
     entry values over all logs (null if all are null). With
     ``length="total"`` ``Length`` sums the measured log lengths; with
     ``length="first_log"`` it is the first log's length times the number of
-    entries, the formula older stored datasets were built with, kept so new
-    extracts can be compared with them. ``extra`` may add ``harvest_date``, ``latitude`` and
-    ``longitude`` (from the first coordinate).
+    entries, a formula that some harvest applications store, so extracts can
+    be compared with theirs. ``extra`` may add ``harvest_date``, ``latitude`` and
+    ``longitude`` (from the first coordinate); ``keep`` columns pass through.
     """
     if length not in LENGTH_MODES:
         raise ValueError(f"length must be one of {LENGTH_MODES}, not {length!r}")
@@ -59,9 +60,22 @@ def stem_measures(
         stem["SingleTreeProcessedStem"]["DBH"].alias("DBH"),
         stem["SpeciesGroupKey"].alias("species_key"),
         *[_EXTRA[e](stem).alias(e) for e in extra],
+        *keep,
     )
 
 
+def distinct_stem_measures(
+    stems: DataFrame, length: str = "total", category: str = UNDER_BARK, extra: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`stem_measures` of the distinct stems among valid stem occurrences.
+
+    Stems are measured first and told apart by a digest of their content, so
+    the shuffle that removes repeats carries a few numbers for each stem.
+    """
+    digested = stems.withColumn("content", S.content_digest("stem"))
+    return stem_measures(digested, length, category, extra, keep=("content",)).distinct().drop("content")
+
+
 def _logs(stems: DataFrame) -> DataFrame:
     """One row per ``Log`` element (null elements included) with 1-based position."""
     return stems.select(

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from timberline.functions.stems import is_valid_stem, worksite_id_of
+from timberline.functions.stems import content_digest, is_valid_stem, worksite_id_of
 from timberline.schema import SPECIES_FIELDS
 
 REPORT_PARTS = ("Stem", "ObjectDefinition", "SpeciesGroupDefinition")
@@ -136,7 +136,21 @@ def select_report_worksites(reports: DataFrame, ids: Sequence[str] | None) -> Da
     return reports.filter(report_worksite_id(reports).isin(wanted))
 
 
-def distinct_valid_stems(reports: DataFrame, worksites: Sequence[str] | None = None) -> DataFrame:
-    """Raw reports to distinct valid stems: the standard extraction front end."""
-    selected = select_report_worksites(reports, worksites)
-    return dedup_stems(valid_stems(explode_stems(valid_reports(selected))))
+def valid_stem_occurrences(reports: DataFrame) -> DataFrame:
+    """Raw reports to valid stems, as often as they were sent."""
+    return valid_stems(explode_stems(valid_reports(reports)))
+
+
+def distinct_valid_stems(
+    reports: DataFrame, worksites: Sequence[str] | None = None, fields: Sequence[str] | None = None
+) -> DataFrame:
+    """Raw reports to distinct valid stems: the standard extraction front end.
+
+    With ``fields``, ``stem`` has only these. Stems are still told apart by
+    their whole content, but only a digest of it is shuffled.
+    """
+    stems = valid_stem_occurrences(select_report_worksites(reports, worksites))
+    if fields is None:
+        return dedup_stems(stems)
+    part = F.struct(*(F.col("stem")[name].alias(name) for name in fields)).alias("stem")
+    return stems.select("worksite_id", part, content_digest("stem").alias("content")).distinct().drop("content")

@@ -7,6 +7,15 @@ from pyspark.sql import functions as F
 
 from timberline.functions.stems import is_valid_stem, worksite_id_of
 
+#: The fields of ``Machine`` that :func:`species_groups` needs.
+SPECIES_INPUT = (
+    "ObjectDefinition",
+    "SpeciesGroupDefinition.SpeciesGroupKey",
+    "SpeciesGroupDefinition.SpeciesGroupName",
+    "Stem.StemCoordinates",
+    "Stem.SingleTreeProcessedStem.Log.LogMeasurement.LogLength",
+)
+
 
 def species_groups(valid: DataFrame) -> DataFrame:
     """Distinct ``(ID, SpeciesGroupName, GroupKey)`` of reports with a valid stem.

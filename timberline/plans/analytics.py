@@ -18,9 +18,13 @@ def _stems(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.distinct_valid_stems(read_harvest_reports(spark, tables_dir))
 
 
+def _measures(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    return M.distinct_stem_measures(R.valid_stem_occurrences(read_harvest_reports(spark, tables_dir)), extra=extra)
+
+
 def top_worksites_by_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten worksites with the most under-bark volume."""
-    return A.top_worksites_by_volume(M.stem_measures(_stems(spark, tables_dir)), 10)
+    return A.top_worksites_by_volume(_measures(spark, tables_dir), 10)
 
 
 def dbh_class_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,7 +39,7 @@ def log_length_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stem_grid_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stems, volume and worksites per 0.1 degree cell."""
-    measures = M.stem_measures(_stems(spark, tables_dir), extra=("latitude", "longitude"))
+    measures = _measures(spark, tables_dir, extra=("latitude", "longitude"))
     return A.stem_grid_density(measures, 0.1)
 
 
@@ -96,14 +100,15 @@ def resent_report_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_report_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reports received over 30 days after their last harvest, per worksite."""
-    valid = R.valid_reports(read_harvest_reports(spark, tables_dir), keep=("received_at",))
+    fields = ("ObjectDefinition", "SpeciesGroupDefinition.SpeciesGroupKey", "Stem.HarvestDate")
+    valid = R.valid_reports(read_harvest_reports(spark, tables_dir, *fields), keep=("received_at",))
     return Q.late_report_audit(valid, 30)
 
 
 def request_selection_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per extraction request: matched worksites, stems and dataset rows."""
     reports = read_harvest_reports(spark, tables_dir)
-    summary = W.worksite_summary(R.distinct_valid_stems(reports))
+    summary = W.worksite_summary(R.distinct_valid_stems(reports, fields=W.SUMMARY_INPUT))
     attached = D.attached_stems(reports)
     requests = read_table(spark, tables_dir, "extract_requests")
     return Q.request_selection_dataset(requests, summary, attached)

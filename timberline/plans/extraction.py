@@ -31,6 +31,11 @@ def _stems(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.distinct_valid_stems(_reports(spark, tables_dir))
 
 
+def _species_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The species dimension, read without log volumes and bark functions."""
+    return SP.species_groups(R.valid_reports(read_harvest_reports(spark, tables_dir, *SP.SPECIES_INPUT)))
+
+
 def valid_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reports with stems, species and a worksite id, projected to those parts."""
     return R.valid_reports(_reports(spark, tables_dir))
@@ -78,17 +83,17 @@ def log_volumes_m3sob(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def species_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The species dimension of reports holding a valid stem."""
-    return SP.species_groups(R.valid_reports(_reports(spark, tables_dir)))
+    return _species_groups(spark, tables_dir)
 
 
 def stem_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total length, volume, DBH and species key per distinct valid stem."""
-    return M.stem_measures(_stems(spark, tables_dir))
+    return M.distinct_stem_measures(R.valid_stem_occurrences(_reports(spark, tables_dir)))
 
 
 def stem_measures_first_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stem measures with the first-log length formula."""
-    return M.stem_measures(_stems(spark, tables_dir), length="first_log")
+    return M.distinct_stem_measures(R.valid_stem_occurrences(_reports(spark, tables_dir)), length="first_log")
 
 
 def attach_species(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,7 +113,7 @@ def stem_dataset_first_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalize_species(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct raw species name with its vocabulary label."""
-    names = SP.species_groups(R.valid_reports(_reports(spark, tables_dir)))
+    names = _species_groups(spark, tables_dir)
     return names.select("SpeciesGroupName").distinct().select(
         "SpeciesGroupName", normalize_species_column("SpeciesGroupName").alias("label")
     )
@@ -156,8 +161,7 @@ def describe_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def species_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Species keys with several names in one worksite, and the name used."""
-    return SP.species_name_conflicts(SP.species_groups(R.valid_reports(_reports(spark, tables_dir))))
-
+    return SP.species_name_conflicts(_species_groups(spark, tables_dir))
 
 
 

@@ -13,7 +13,7 @@ SELECTION = ["Älvhöjden 3:12", "SÖ-0000000", "NO-0000001", "nonexistent"]
 
 
 def _stems(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.distinct_valid_stems(read_harvest_reports(spark, tables_dir))
+    return R.distinct_valid_stems(read_harvest_reports(spark, tables_dir), fields=W.SUMMARY_INPUT)
 
 
 def worksite_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -108,6 +108,23 @@ REPORT_SCHEMA = T.StructType(
     ]
 )
 
+
+def machine_part(*paths: str) -> T.StructType:
+    """The structure of ``Machine`` with only the named fields, such as ``Stem.HarvestDate``."""
+    return _part(MACHINE_TYPE, [path.split(".") for path in paths])
+
+
+def _part(data_type: T.DataType, paths: list[list[str]]) -> T.DataType:
+    if [] in paths:
+        return data_type
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(_part(data_type.elementType, paths))
+    inner = {f.name: [p[1:] for p in paths if p[0] == f.name] for f in data_type.fields}
+    return T.StructType(
+        [T.StructField(f.name, _part(f.dataType, inner[f.name])) for f in data_type.fields if inner[f.name]]
+    )
+
+
 # Volume categories: solid cubic metres under bark and over bark.
 UNDER_BARK = "m3sub"
 OVER_BARK = "m3sob"
