@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from timberline.operators import clustering as C
 from timberline.operators import features as FE
 from timberline.operators.classification import balanced_folds
+from timberline.plans import learning
 
 
 @pytest.fixture(scope="module")
@@ -83,8 +84,8 @@ def test_keyed_split_threshold(spark):
 
 
 def test_balanced_folds(spark):
-    df = spark.range(1001).withColumn("k", F.col("id").cast("string"))
-    sizes = sorted(r["count"] for r in balanced_folds(df, F.col("k"), 3).groupBy("fold").count().collect())
+    df = spark.range(1001)
+    sizes = sorted(r["count"] for r in balanced_folds(df, 3).groupBy("fold").count().collect())
     assert sizes == [333, 334, 334]
 
 
@@ -100,3 +101,11 @@ def test_prepare_features_uses_numeric_columns_in_order(spark):
     ]
     unlabelled = FE.prepare_features(df.drop("SpeciesGroupName"), label="SpeciesGroupName")
     assert {r["label"] for r in unlabelled.collect()} == {""}
+
+
+def test_cross_validation_scores_every_row_once(spark, sf0001):
+    rows = learning.cross_validate_tree(spark, sf0001).collect()
+    sizes = [r["rows"] for r in sorted(rows, key=lambda r: r["fold"])]
+    assert [r["fold"] for r in rows] == [0, 1, 2] and max(sizes) - min(sizes) <= 1
+    assert sum(sizes) == learning.prepare_features(spark, sf0001).count()
+    assert all(r["accuracy"] > 0.3 for r in rows)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -50,35 +50,21 @@ def label_accuracy(predicted: DataFrame) -> DataFrame:
     )
 
 
-def balanced_folds(df: DataFrame, key: Column, folds: int = 3, buckets: int = 1024) -> DataFrame:
+def balanced_folds(df: DataFrame, folds: int = 3) -> DataFrame:
     """Add ``fold`` so that fold sizes differ by at most one row.
 
-    Rows are ordered by a hash of ``key`` inside ``buckets`` hash buckets; a
-    small table of bucket sizes gives each bucket its global offset, and
-    ``fold`` is the global position modulo ``folds``. Every bucket is ranked in
-    its own task, so no single task sees all rows.
+    Rows are dealt round robin within each partition, and a partition goes on
+    where the one before it ended, so no row is moved or sorted. Checkpoint
+    ``df`` first: its rows must keep their partitions from one read to the next.
     """
-    hashed = df.withColumn("_h", F.xxhash64(key)).withColumn("_b", F.pmod("_h", F.lit(buckets)))
-    ranked = hashed.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("_b").orderBy("_h"))
-    )
-    sizes = hashed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_b",
-        (F.sum("_n").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    ).fillna(0, subset=["_off"])
+    placed = df.withColumn("_id", F.monotonically_increasing_id()).withColumn("_part", F.shiftright("_id", 33))
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One small row for each partition.
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    nth = F.col("_before") + F.col("_id").bitwiseAND((1 << 33) - 1)
     return (
-        ranked.join(F.broadcast(offsets), "_b")
-        .withColumn("fold", F.pmod(F.col("_off") + F.col("_rn") - 1, F.lit(folds)).cast("int"))
-        .drop("_h", "_b", "_rn", "_off")
-    )
-
-
-def majority_rate(points: DataFrame) -> float:
-    """Share of the most frequent label."""
-    row = (
-        points.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.max("n").alias("top"), F.sum("n").alias("all"))
-        .first()
+        placed.join(F.broadcast(offsets), "_part")
+        .withColumn("fold", F.pmod(nth, F.lit(folds)).cast("int"))
+        .drop("_id", "_part", "_before")
     )
-    return float(row["top"]) / float(row["all"]) if row and row["all"] else 0.0

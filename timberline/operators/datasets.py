@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from timberline.functions.stems import first_coordinate
 from timberline.operators.measures import distinct_stem_measures
 from timberline.operators.reports import (
     explode_stems,
@@ -123,14 +122,3 @@ def filter_harvest_dates(
     """
     d = F.col(column)
     return attached.filter((d >= F.lit(start).cast("date")) & (d < F.lit(end).cast("date")))
-
-
-def stem_positions(stems: DataFrame) -> DataFrame:
-    """``worksite_id, stem_key`` with the first coordinate's latitude and longitude."""
-    coord = first_coordinate("stem")
-    return stems.select(
-        "worksite_id",
-        F.col("stem")["StemKey"].alias("stem_key"),
-        coord["Latitude"]["_VALUE"].alias("latitude"),
-        coord["Longitude"]["_VALUE"].alias("longitude"),
-    )

@@ -105,8 +105,7 @@ def select_worksites(df: DataFrame, ids: Sequence[str] | None, column: str = "wo
     """Rows whose worksite id equals one of ``ids`` exactly.
 
     Matching is case-, space- and code-point exact. An empty list keeps
-    nothing; ``None`` keeps everything. For large selections pass a DataFrame
-    of ids to :func:`select_worksites_by_table` instead.
+    nothing; ``None`` keeps everything.
     """
     if ids is None:
         return df
@@ -116,12 +115,6 @@ def select_worksites(df: DataFrame, ids: Sequence[str] | None, column: str = "wo
     return df.filter(F.col(column).isin(wanted))
 
 
-def select_worksites_by_table(df: DataFrame, ids: DataFrame, column: str = "worksite_id") -> DataFrame:
-    """Semi-join ``df`` to a one-column table of worksite ids."""
-    id_col = ids.columns[0]
-    return df.join(ids.select(F.col(id_col).alias(column)).distinct(), column, "left_semi")
-
-
 def select_report_worksites(reports: DataFrame, ids: Sequence[str] | None) -> DataFrame:
     """Keep raw reports of the given worksites, before anything is exploded.
 

@@ -138,13 +138,7 @@ def decision_tree_species(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cross_validate_tree(spark: SparkSession, tables_dir: str, folds: int = 3) -> DataFrame:
     """Accuracy of the depth-5 entropy tree on each of three balanced folds."""
-    attached = D.attached_stems(read_harvest_reports(spark, tables_dir))
-    key = F.concat_ws(
-        ":", _stem_key(attached), *[F.col(c).cast("string") for c in D.DATASET_COLUMNS]
-    )
-    folded = CL.balanced_folds(attached, key, folds)
-    points = FE.prepare_features(folded.select(*D.DATASET_COLUMNS, "fold"), keep=["fold"])
-    points = points.checkpoint()
+    points = CL.balanced_folds(_points(spark, tables_dir).checkpoint(), folds)
     results = []
     for fold in range(folds):
         train = points.filter(F.col("fold") != fold)
