@@ -181,6 +181,27 @@ def test_license_notices_are_found_whatever_surrounds_them(spark):
     assert {(x.doc_id, x.license) for x in found} == {(1, "MIT"), (5, "GPL-3.0")}
 
 
+def test_licenses_and_versions_are_told_apart(spark):
+    header = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} License as"
+        " published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    )
+    texts = {
+        "GPL-2.0": header.format("General Public", 2),
+        "GPL-3.0": header.format("General Public", 3),
+        "LGPL-3.0": header.format("Lesser General Public", 3) + " You should have a copy of the GNU General Public License too.",
+        "AGPL-3.0": header.format("Affero General Public", 3),
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "ISC": "Released under the ISC License.",
+        "Unlicense": "This is free and unencumbered software released into the public domain.",
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    }
+    rows = [(name, i, "x " * 30 + text + " y" * 30) for i, (name, text) in enumerate(texts.items())]
+    rows.append(("GPL-2.0", 90, "It is licensed under the GNU General Public License, version 2."))
+    found = licenses.license_notices(spark.createDataFrame([x[1:] for x in rows], "doc_id long, text string")).collect()
+    assert sorted((x.doc_id, x.license) for x in found) == [(i, name) for name, i, _ in rows]
+
+
 def test_preference_pairs_share_their_common_turns(spark):
     # Made-up conversations.
     schema = "pair_id long, turn long, role string, text string"

@@ -7,7 +7,9 @@ overlap by four fifths, so every notice lies wholly in one window and makes up a
 least a third of it. Each of :data:`COORDINATES` minima is a band of its own: a
 window with a notice shares one with it in all but a few of a million cases.
 What a band retrieves is verified exactly: :data:`SHARE` of the notice's shingles
-must be in the window.
+must be in the window. Notices of different licenses or versions may differ in one
+word only. So a window must also hold more than half of the shingles that tell the
+notice from each similar one of another license.
 
 A band can only agree where the window holds a shingle that is a notice's minimum
 in some coordinate. So only windows around such shingles are signed; all others
@@ -23,33 +25,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timberline.llm import blocks
+from timberline.llm.license_texts import NOTICES
 
 WORDS = 5
 SHARE = 0.8
 COORDINATES = 32
 CELLS = 5
 
-#: Common notices, as projects and works print them.
-NOTICES = [
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    (
-        "MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
-        " documentation files (the Software), to deal in the Software without restriction",
-    ),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    (
-        "GPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
-        " Public License as published by the Free Software Foundation, either version 3 of the License",
-    ),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0 International."),
-]
-
 
 def shingles(text: Column) -> Column:
     """Hashes of all runs of five words; empty for shorter texts."""
@@ -82,14 +64,27 @@ def _signature(window: Column) -> Column:
 
 
 def notices(spark: SparkSession, texts: list[tuple[str, str]] = NOTICES) -> DataFrame:
-    """``license``, distinct ``wanted`` shingles, the class's ``cell``, and the ``signature`` of every notice."""
+    """``license``, distinct ``wanted`` shingles, what is ``telling``, the class's ``cell``, and the ``signature`` of every notice.
+
+    ``telling`` has, for each notice of another license that shares half of the shingles, those that it lacks.
+    """
     listed = F.array(*(F.struct(F.lit(name).alias("license"), F.lit(notice).alias("notice")) for name, notice in texts))
     found = spark.range(1).select(F.inline(listed)).select(
         "license", F.array_distinct(shingles(F.col("notice"))).alias("wanted")
     )
     # Classes end at 4, 8, 16 ... shingles; a cell is a quarter of that.
     cell = F.greatest(F.lit(1), F.pow(2, F.ceil(F.log2(F.size("wanted"))) - 2)).cast("int")
-    return found.where(F.size("wanted") > 0).select("license", "wanted", cell.alias("cell"), _signature(F.col("wanted")).alias("signature"))
+    found = found.where(F.size("wanted") > 0)
+    everything = found.agg(F.collect_list(F.struct("license", "wanted")).alias("others"))
+
+    def similar(other: Column) -> Column:
+        shared = F.size(F.array_intersect("wanted", other.wanted))
+        return (other.license != F.col("license")) & (2 * shared >= F.size("wanted")) & (shared < F.size("wanted"))
+
+    telling = F.array_distinct(F.transform(F.filter("others", similar), lambda x: F.array_except("wanted", x.wanted)))
+    return found.crossJoin(everything).select(
+        "license", "wanted", telling.alias("telling"), cell.alias("cell"), _signature(F.col("wanted")).alias("signature")
+    )
 
 
 def license_notices(docs: DataFrame, texts: list[tuple[str, str]] = NOTICES) -> DataFrame:
@@ -128,12 +123,13 @@ def license_notices(docs: DataFrame, texts: list[tuple[str, str]] = NOTICES) ->
         .select("doc_id", F.explode(F.concat(*(windows(c) for c in by_cell))).alias("w"))
         .select("doc_id", "w.*", _signature(F.col("w.window")).alias("signature"))
     )
-    bands = known.select("cell", "license", "wanted", F.posexplode("signature").alias("band", "least"))
+    bands = known.select("cell", "license", "wanted", "telling", F.posexplode("signature").alias("band", "least"))
     retrieved = (
         signed.select("doc_id", "cell", "word", "window", F.posexplode("signature").alias("band", "least"))
         .join(F.broadcast(bands), ["cell", "band", "least"])
         .withColumn("containment", F.size(F.array_intersect("window", "wanted")) / F.size("wanted"))
         .where(F.col("containment") >= SHARE)
+        .where(F.forall("telling", lambda own: 2 * F.size(F.array_intersect("window", own)) > F.size(own)))
     )
     return retrieved.groupBy("doc_id", "license").agg(F.min("word").alias("word"), F.max("containment").alias("containment"))
 
