@@ -220,6 +220,25 @@ def test_preference_pairs_share_their_common_turns(spark):
     }
 
 
+def test_different_turns_with_one_number_all_stay(spark):
+    # Made-up conversations.
+    schema = "pair_id long, turn long, role string, text string"
+    shared = [(1, None, "user", "a"), (1, None, "user", "b"), (1, 0, "user", ""), (1, 0, "user", "real"), (1, 0, "user", "real")]
+    chosen = spark.createDataFrame([*shared, (1, 1, "assistant", "yes"), (1, 1, "user", "why?")], schema)
+    rejected = spark.createDataFrame([*shared, (1, 1, "assistant", "no"), (1, 1, "user", "why?")], schema)
+    found = preferences.preference_parts(chosen, rejected).orderBy("part", "turn", "header", "body").collect()
+    assert [(x.part, x.turn, x.body) for x in found] == [
+        ("chosen", 1, "yes"),
+        ("chosen", 1, "why?"),
+        ("prompt", -1, "a"),
+        ("prompt", -1, "b"),
+        ("prompt", 0, ""),
+        ("prompt", 0, "real"),
+        ("rejected", 1, "no"),
+        ("rejected", 1, "why?"),
+    ]
+
+
 def test_main_text_is_the_part_that_varies(spark):
     # Made-up pages of one host, without any telling element.
     page = (

@@ -5,19 +5,21 @@ however long it is. Both sides of a pair are tables of turns. The longest common
 prefix ends before the first turn in which the sides differ in role or text, or
 which only one of them has. Its turns are rendered once, as the prompt; each
 side's other turns are its completion, in which only the assistant's text is
-marked for training. Concatenated by ``turn``, a pair's ``prompt`` and ``chosen``
+marked for training. Joined in order, a pair's ``prompt`` and ``chosen``
 parts give the whole chosen text, and likewise ``rejected``.
 
+A side's turns are ordered by number, then role, then text, so that different turns
+with one number all stay; in the result that is the order of ``turn``, ``header``
+and ``body``. Only exact repeats of a turn are removed.
+
 Sides that are equal have a prompt and no completion. A turn's null role is
 written as ``user`` and a null text as an empty one; turns with a null number
-come first, as number -1. Where a side has a turn number several times, the
-smallest role and text stand for it, so repeated rows change nothing. Rows
-without ``pair_id`` are left out.
+come first, as number -1. Rows without ``pair_id`` are left out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: The marks around a turn.
@@ -25,11 +27,13 @@ OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
 
 
 def _turns(side: DataFrame, name: str) -> DataFrame:
-    said = F.struct(F.coalesce("role", F.lit("user")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    return (
-        side.where(F.col("pair_id").isNotNull())
-        .groupBy("pair_id", F.coalesce(F.col("turn").cast("long"), F.lit(-1)).alias("turn"))
-        .agg(F.min(said).alias(name))
+    return side.where(F.col("pair_id").isNotNull()).select(
+        "pair_id",
+        F.coalesce(F.col("turn").cast("long"), F.lit(-1)).alias("turn"),
+        F.coalesce("role", F.lit("user")).alias("role"),
+        F.coalesce("text", F.lit("")).alias("text"),
+        F.lit(name == "chosen").alias("chosen"),
+        F.lit(name == "rejected").alias("rejected"),
     )
 
 
@@ -40,28 +44,27 @@ def preference_parts(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     rendered as its header, body and footer; ``trained`` says whether body and
     footer count in the loss. The header never does.
     """
-    both = _turns(chosen, "chosen").join(_turns(rejected, "rejected"), ["pair_id", "turn"], "full")
-    split = (
-        both.where(~F.col("chosen").eqNullSafe(F.col("rejected"))).groupBy("pair_id").agg(F.min("turn").alias("split"))
+    both = (
+        _turns(chosen, "chosen")
+        .union(_turns(rejected, "rejected"))
+        .groupBy("pair_id", "turn", "role", "text")
+        .agg(F.max("chosen").alias("chosen"), F.max("rejected").alias("rejected"))
+        .withColumn("header", F.concat(F.lit(OPEN), "role", F.lit("\n")))
     )
+    # Both sides are in one order, so they agree up to the first turn that only one of them has.
+    place = F.struct("turn", "header", "text")
+    split = both.where("chosen != rejected").groupBy("pair_id").agg(F.min(place).alias("split"))
     # A table of one row for each pair; its longest conversations are split by adaptive execution.
-    placed = both.join(split, "pair_id", "left").withColumn(
-        "shared", F.col("split").isNull() | (F.col("turn") < F.col("split"))
-    )
-
-    def part(name: str, said: Column) -> Column:
-        return F.when(said.isNotNull(), F.struct(F.lit(name).alias("part"), said.alias("said")))
-
-    apart = F.array(part("chosen", F.col("chosen")), part("rejected", F.col("rejected")))
-    parts = F.when(F.col("shared"), F.array(part("prompt", F.col("chosen")))).otherwise(apart)
-    rows = placed.select("pair_id", "turn", F.explode(parts).alias("p")).where(F.col("p").isNotNull())
-    role = F.col("p.said.role")
+    shared = F.col("split").isNull() | (place < F.col("split"))
+    apart = F.array(F.when(F.col("chosen"), F.lit("chosen")), F.when(F.col("rejected"), F.lit("rejected")))
+    parts = F.when(shared, F.array(F.lit("prompt"))).otherwise(F.array_compact(apart))
+    rows = both.join(split, "pair_id", "left").withColumn("part", F.explode(parts))
     return rows.select(
         "pair_id",
-        F.col("p.part").alias("part"),
+        "part",
         "turn",
-        F.concat(F.lit(OPEN), role, F.lit("\n")).alias("header"),
-        F.col("p.said.text").alias("body"),
+        "header",
+        F.col("text").alias("body"),
         F.lit(CLOSE).alias("footer"),
-        ((F.col("p.part") != "prompt") & (role == "assistant")).alias("trained"),
+        ((F.col("part") != "prompt") & (F.col("role") == "assistant")).alias("trained"),
     )
