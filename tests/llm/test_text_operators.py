@@ -251,6 +251,19 @@ def test_main_text_is_the_part_that_varies(spark):
     assert found[7] == found[8] == ""
 
 
+def test_titles_and_leads_beside_the_body_belong_to_the_main_text(spark):
+    # Made-up pages whose title and lead stand outside the element with most text.
+    page = (
+        "<body><div class=top>Our site &copy;</div><div class=post><h1>Title {0}</h1><p>Lead {0}</p>"
+        "<div class=body><p>Always so</p><p>A much longer line of text with number {0}, and more of it for page {0}</p></div></div>"
+    )
+    rows = [(i, "http://a.example/x", page.format(i)) for i in range(6)]
+    rows += [(10 + i, "http://b.example/x", page.format(i).replace("<div class=post>", "")) for i in range(6)]
+    found = {x.page_id: x.text for x in page_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    want = "Title 3\nLead 3\nAlways so\nA much longer line of text with number 3, and more of it for page 3"
+    assert found[3] == found[13] == want
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     items = spark.createDataFrame([(1, "a b c d e f g")], "item_id long, text string")
     for found in (

@@ -2,12 +2,14 @@
 
 Pages of one host come from one template. Each page's tree of elements is aligned
 with that of the host's first page by simple tree matching. Nodes whose text stays
-the same across the host are template; the rest are slots. The element that holds
-the text of the slots, apart from parts whose element or name says that they are
-menus, adverts, forms, comments and the like, is the host's content element, and
-the main text of a page is what this element holds there. A page without it, or
-the only page of its host, falls back on its own ``article`` or ``main``, and then
-on its body without the host's constant texts.
+the same across the host are template; the rest are slots. Parts whose element or
+name says that they are menus, adverts, forms, comments and the like are left out.
+The element that holds most of the text of the slots is the host's core. Titles and
+leads often stand beside it, so the main text of a page is what the core holds there,
+and all but the host's constant texts in the smallest element that holds every slot.
+A core that is an ``article`` or ``main`` stands for itself. A page without the core
+falls back on its own ``article`` or ``main``, and then on its body without the
+host's constant texts.
 
 Character references are decoded and white space within a block becomes one space.
 Blocks are joined by line feeds. Null or empty pages have an empty text. Rows
@@ -139,7 +141,7 @@ def outline(page: str) -> list:
     stack, aside = [root], 0
     for event in events(page):
         if event[0] == "text":
-            text = "" if aside else " ".join(event[1].split())
+            text = "" if aside else " ".join(unescape(event[1]).split())
             if text:
                 node = stack[min(len(stack), LEVELS) - 1]
                 node[1] = crc32(text.encode(errors="replace"), node[1])
@@ -215,8 +217,8 @@ def align(page: list, first: list, found: list[tuple[int, bool]]) -> None:
             todo += [(p, q, places[id(q)]) for p, q in match(a, b)[1]]
 
 
-def wrapper(first: list, aligned: dict[int, int], same: dict[int, int]) -> tuple[str, list[int]]:
-    """Path of the content element, and the checksums of constant texts."""
+def wrapper(first: list, aligned: dict[int, int], same: dict[int, int]) -> tuple[str, str, list[int]]:
+    """Paths of the core and of the smallest element with all slots, and the checksums of constant texts."""
     constant, paths, at = [], [], -1
 
     def walk(node: list, path: str) -> int:
@@ -236,14 +238,17 @@ def wrapper(first: list, aligned: dict[int, int], same: dict[int, int]) -> tuple
     tag = lambda path: path.rpartition("/")[2].partition(".")[0]
     holders = [x for x, size in paths if size >= 0.7 * total > 0 and tag(x) in ("article", "main", "div", "section", "td", "center")]
     semantic = [x for x in holders if tag(x) in ("article", "main")]
-    return (semantic or holders or [""])[-1 if not semantic else 0], constant
+    if semantic:
+        return semantic[0], semantic[0], constant
+    whole = [x for x, size in paths if size == total > 0 and tag(x) in BLOCK]
+    return (holders or whole or [""])[-1], (whole or [""])[-1], constant
 
 
-def main_text(page: str, content: str, constant: frozenset[int]) -> str:
-    """Text of the content element, or of the page's own article, or of its body without constant texts."""
-    by_rank: dict[int, list[str]] = defaultdict(list)
+def main_text(page: str, core: str, content: str, constant: frozenset[int]) -> str:
+    """Text of the core and what varies beside it, or of the page's own article, or of its body without constant texts."""
+    found: list[tuple[str, str, bool]] = []
     held: list[str] = []
-    stack: list[tuple[str, int, bool, bool]] = [("", 0, False, True)]
+    stack: list[tuple[str, bool, bool, bool]] = [("", False, False, True)]
 
     def end_block() -> None:
         if not held:
@@ -251,10 +256,7 @@ def main_text(page: str, content: str, constant: frozenset[int]) -> str:
         text = " ".join(unescape("".join(held)).split())
         held.clear()
         if text:
-            rank = stack[-1][1]
-            if rank or crc32(text.encode(errors="replace")) not in constant:
-                for r in range(rank + 1):
-                    by_rank[r].append(text)
+            found.append((text, *stack[-1][:2]))
 
     for event in events(page):
         if event[0] == "text":
@@ -266,16 +268,22 @@ def main_text(page: str, content: str, constant: frozenset[int]) -> str:
                 end_block()
             elif tag in ("br", "td", "th"):
                 held.append(" ")
-            path, rank, hidden, _ = stack[-1]
+            path, semantic, hidden, _ = stack[-1]
             path = f"{path}/{label}" if path else label
-            rank = 2 if path == content else max(rank, int(tag in ("article", "main")))
-            stack.append((path, rank, hidden or aside, aside or tag in BLOCK))
+            stack.append((path, semantic or tag in ("article", "main"), hidden or aside, aside or tag in BLOCK))
         else:
             if held and (not event[1] or any(x[3] for x in stack[-event[1] :])):
                 end_block()
             del stack[len(stack) - event[1] :]
     end_block()
-    return "\n".join(by_rank[max(by_rank, default=0)])
+
+    varies = lambda text: crc32(text.encode(errors="replace")) not in constant
+    within = lambda path, element: path == element or path.startswith(f"{element}/")
+    if core and any(within(path, core) for _, path, _ in found):
+        kept = [x for x, path, _ in found if within(path, core) or ((not content or within(path, content)) and varies(x))]
+    else:
+        kept = [x for x, _, semantic in found if semantic] or [x for x, _, _ in found if varies(x)]
+    return "\n".join(kept)
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
@@ -318,7 +326,9 @@ def page_texts(pages: DataFrame) -> DataFrame:
             for first, counts in zip(batch["first"].to_pylist(), batch["counts"].to_pylist(), strict=True):
                 rows.append(wrapper(json.loads(first), {x["node"]: x["aligned"] for x in counts}, {x["node"]: x["same"] for x in counts}))
             yield pa.RecordBatch.from_pydict(
-                {"host": batch["host"], "content": pa.array([r[0] for r in rows], pa.string()), "constant": pa.array([r[1] for r in rows], pa.list_(pa.int64()))}
+                {"host": batch["host"]}
+                | {name: pa.array([r[i] for r in rows], pa.string()) for i, name in enumerate(("core", "content"))}
+                | {"constant": pa.array([r[2] for r in rows], pa.list_(pa.int64()))}
             )
 
     outlined = blocks.stored(
@@ -335,19 +345,19 @@ def page_texts(pages: DataFrame) -> DataFrame:
     # A host has as many counts as its first page has elements.
     by_host = counts.groupBy("host").agg(F.collect_list(F.struct("node", "aligned", "same")).alias("counts"))
     wrappers = blocks.stored(
-        by_host.join(firsts, "host").select("host", "first", "counts").mapInArrow(learn, "host string, content string, constant array<long>"),
+        by_host.join(firsts, "host").select("host", "first", "counts").mapInArrow(learn, "host string, core string, content string, constant array<long>"),
         "wrappers",
     )
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = (batch[x].to_pylist() for x in ("html", "content", "constant"))
-            texts = [main_text(page, content, frozenset(constant)) for page, content, constant in zip(*columns, strict=True)]
+            columns = (batch[x].to_pylist() for x in ("html", "core", "content", "constant"))
+            texts = [main_text(page, core, content, frozenset(constant)) for page, core, content, constant in zip(*columns, strict=True)]
             yield pa.RecordBatch.from_pydict({"page_id": batch["page_id"], "url": batch["url"], "text": pa.array(texts, pa.string())})
 
     return (
         pages.join(wrappers, "host")
-        .select("page_id", "url", "html", "content", "constant")
+        .select("page_id", "url", "html", "core", "content", "constant")
         .mapInArrow(extract, "page_id long, url string, text string")
     )
 
