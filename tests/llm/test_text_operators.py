@@ -264,6 +264,21 @@ def test_titles_and_leads_beside_the_body_belong_to_the_main_text(spark):
     assert found[3] == found[13] == want
 
 
+def test_each_template_of_a_host_is_learned_whatever_its_first_page(spark):
+    # Made-up pages of one host: an empty one and a stub, then two templates without telling names.
+    long = "a long line of text with number {0} and more of it for page {0}"
+    first = "<body><div class=top>Our site</div><div class=x><h1>Title {0}</h1><p>Always so</p><p>" + long + "</div>"
+    second = "<body><section class=top>Our shop</section><section class=y><p>Always so</p><p>" + long + "</section>"
+    rows = [(0, ""), (1, "<body><p>Moved</p>"), *((i, (first if i % 2 else second).format(i)) for i in range(2, 14))]
+    table = spark.createDataFrame([(i, "http://a.example/x", x) for i, x in rows], "page_id long, url string, html string")
+    found = {x.page_id: x.text for x in page_text.page_texts(table).collect()}
+    assert len(found) == 14
+    assert found[0] == ""
+    assert found[1] == "Moved"
+    assert found[3] == "Title 3\nAlways so\n" + long.format(3)
+    assert found[4] == "Always so\n" + long.format(4)
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     items = spark.createDataFrame([(1, "a b c d e f g")], "item_id long, text string")
     for found in (

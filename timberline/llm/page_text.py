@@ -1,8 +1,11 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host come from one template. Each page's tree of elements is aligned
-with that of the host's first page by simple tree matching. Nodes whose text stays
-the same across the host are template; the rest are slots. Parts whose element or
+Pages of one host come from a few templates. Pages whose text lies in the same frames
+(:data:`FRAMES`) have one shape, and each frequent shape is a template of its own;
+pages of rare shapes go with the host's most frequent one. Each page's tree of elements
+is aligned with that of its template's first page by simple tree matching; copies count
+once, and pages without text don't count. Nodes whose text stays
+the same across these pages are template; the rest are slots. Parts whose element or
 name says that they are menus, adverts, forms, comments and the like are left out.
 The element that holds most of the text of the slots is the host's core. Titles and
 leads often stand beside it, so the main text of a page is what the core holds there,
@@ -70,6 +73,11 @@ ENDS = {
 SCOPES = set("html body table ul ol dl div article section main td th blockquote nav aside footer header form".split())
 #: Levels of elements that are aligned; text further down counts for the last of them.
 LEVELS = 48
+#: Elements whose nesting, down to a few levels, makes a page's shape.
+FRAMES = set("body article main section div table center".split())
+FRAME_LEVELS = 4
+#: A frequent shape has so many pages, and at least this share of its host's.
+SHAPE_PAGES, SHAPE_SHARE = 3, 0.05
 
 
 @lru_cache(1 << 14)
@@ -131,14 +139,25 @@ def events(page: str) -> Iterator[tuple]:
         yield "text", page[place:]
 
 
-def outline(page: str) -> list:
-    """The page's elements as nested lists; asides have no text.
+def _framed(frame: tuple[str, ...], label: str, tag: str) -> tuple[str, ...]:
+    return (*frame, label) if tag in FRAMES and len(frame) < FRAME_LEVELS else frame
+
+
+def shape_of(frames: set[tuple[str, ...]]) -> int:
+    """Checksum of the frames that hold text; 0 without any."""
+    return crc32(repr(sorted(frames)).encode(errors="replace")) if frames else 0
+
+
+def outline(page: str) -> tuple[list, int]:
+    """The page's elements as nested lists, and its shape; asides have no text.
 
     Each has its label, checksum and length of the own text, children, checksum of its
-    shape (the labels in it), and number of elements in it.
+    structure (the labels in it), number of elements in it, and length of all text in it.
     """
-    root: list = ["", 0, 0, [], 0, 0]
+    root: list = ["", 0, 0, [], 0, 0, 0]
     stack, aside = [root], 0
+    frames: list[tuple[str, ...]] = [()]
+    filled = set()
     for event in events(page):
         if event[0] == "text":
             text = "" if aside else " ".join(unescape(event[1]).split())
@@ -146,30 +165,38 @@ def outline(page: str) -> list:
                 node = stack[min(len(stack), LEVELS) - 1]
                 node[1] = crc32(text.encode(errors="replace"), node[1])
                 node[2] += len(text)
+                filled.add(frames[-1])
         elif event[0] == "open":
-            node = [event[1], 0, 0, [], 0, 0]
+            node = [event[1], 0, 0, [], 0, 0, 0]
+            frames.append(_framed(frames[-1], event[1], event[2]))
             if len(stack) < LEVELS:
                 stack[-1][3].append(node)
             stack.append(node)
             aside += bool(aside or event[3])
         else:
-            del stack[len(stack) - event[1] :]
+            del stack[len(stack) - event[1] :], frames[len(frames) - event[1] :]
             aside = max(0, aside - event[1])
-    _shape(root)
-    return root
+    _sum_up(root)
+    return root, shape_of(filled)
 
 
-def _shape(node: list) -> None:
+def _sum_up(node: list) -> None:
     node[4], node[5] = crc32(node[0].encode(errors="replace")), 1
+    node[6] = node[2]
     for child in node[3]:
-        _shape(child)
+        _sum_up(child)
+        node[6] += child[6]
         node[4] = crc32(child[4].to_bytes(4), node[4])
         node[5] += child[5]
     node[4] = crc32(b")", node[4])
 
 
-def align(page: list, first: list, found: list[tuple[int, bool]]) -> None:
-    """Simple tree matching: append (number of the first page's node, same text) for each pair that the best match has."""
+def align(page: list, first: list, found: list[tuple[int, bool, int, int]]) -> None:
+    """Simple tree matching: append what each pair of the best match has.
+
+    That is the number of the first page's node, whether the text is the same, and the
+    lengths of the page's own text there and of that in children without a partner.
+    """
     known: dict[tuple[int, int], tuple[int, list]] = {}
 
     def match(a: list, b: list) -> tuple[int, list]:
@@ -208,29 +235,32 @@ def align(page: list, first: list, found: list[tuple[int, bool]]) -> None:
     todo = [(page, first, 0)]
     while todo:
         a, b, number = todo.pop()
-        found.append((number, a[1] == b[1] and a[2] == b[2]))
-        if a[3] and b[3]:
+        pairs = match(a, b)[1]
+        alone = a[6] - a[2] - sum(p[6] for p, _ in pairs)
+        found.append((number, a[1] == b[1] and a[2] == b[2], a[2], alone))
+        if pairs:
             places, at = {}, number + 1
             for child in b[3]:
                 places[id(child)] = at
                 at += child[5]
-            todo += [(p, q, places[id(q)]) for p, q in match(a, b)[1]]
+            todo += [(p, q, places[id(q)]) for p, q in pairs]
 
 
-def wrapper(first: list, aligned: dict[int, int], same: dict[int, int]) -> tuple[str, str, list[int]]:
+def wrapper(first: list, counts: dict[int, dict[str, int]]) -> tuple[str, str, list[int]]:
     """Paths of the core and of the smallest element with all slots, and the checksums of constant texts."""
     constant, paths, at = [], [], -1
 
     def walk(node: list, path: str) -> int:
-        """Length of the text in slots below a node."""
+        """Length of the text that all pages have in slots below a node."""
         nonlocal at
         at += 1
-        fixed = aligned.get(at, 0) > 1 and 2 * same.get(at, 0) > aligned[at]
+        here = counts.get(at, {"aligned": 0, "same": 0, "own": 0, "alone": 0})
+        fixed = here["aligned"] > 1 and 2 * here["same"] > here["aligned"]
         if fixed and node[2]:
             constant.append(node[1])
         place = len(paths)
         paths.append((path, 0))
-        size = (0 if fixed else node[2]) + sum(walk(x, f"{path}/{x[0]}" if path else x[0]) for x in node[3])
+        size = (0 if fixed else here["own"]) + here["alone"] + sum(walk(x, f"{path}/{x[0]}" if path else x[0]) for x in node[3])
         paths[place] = (path, size)
         return size
 
@@ -244,11 +274,15 @@ def wrapper(first: list, aligned: dict[int, int], same: dict[int, int]) -> tuple
     return (holders or whole or [""])[-1], (whole or [""])[-1], constant
 
 
-def main_text(page: str, core: str, content: str, constant: frozenset[int]) -> str:
-    """Text of the core and what varies beside it, or of the page's own article, or of its body without constant texts."""
+def main_text(page: str, wrappers: dict[int, tuple[str, str, frozenset[int]]]) -> str:
+    """Text of the core and what varies beside it, or of the page's own article, or of its body without constant texts.
+
+    ``wrappers`` has those of the host by shape; number -1 is for all other shapes.
+    """
     found: list[tuple[str, str, bool]] = []
     held: list[str] = []
-    stack: list[tuple[str, bool, bool, bool]] = [("", False, False, True)]
+    stack: list[tuple[str, bool, bool, bool, tuple[str, ...]]] = [("", False, False, True, ())]
+    filled = set()
 
     def end_block() -> None:
         if not held:
@@ -257,6 +291,7 @@ def main_text(page: str, core: str, content: str, constant: frozenset[int]) -> s
         held.clear()
         if text:
             found.append((text, *stack[-1][:2]))
+            filled.add(stack[-1][4])
 
     for event in events(page):
         if event[0] == "text":
@@ -268,15 +303,16 @@ def main_text(page: str, core: str, content: str, constant: frozenset[int]) -> s
                 end_block()
             elif tag in ("br", "td", "th"):
                 held.append(" ")
-            path, semantic, hidden, _ = stack[-1]
+            path, semantic, hidden, _, frame = stack[-1]
             path = f"{path}/{label}" if path else label
-            stack.append((path, semantic or tag in ("article", "main"), hidden or aside, aside or tag in BLOCK))
+            stack.append((path, semantic or tag in ("article", "main"), hidden or aside, aside or tag in BLOCK, _framed(frame, label, tag)))
         else:
             if held and (not event[1] or any(x[3] for x in stack[-event[1] :])):
                 end_block()
             del stack[len(stack) - event[1] :]
     end_block()
 
+    core, content, constant = wrappers.get(shape_of(filled)) or wrappers.get(-1, ("", "", frozenset()))
     varies = lambda text: crc32(text.encode(errors="replace")) not in constant
     within = lambda path, element: path == element or path.startswith(f"{element}/")
     if core and any(within(path, core) for _, path, _ in found):
@@ -296,68 +332,102 @@ def page_texts(pages: DataFrame) -> DataFrame:
 
     def outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = [json.dumps(outline(x)) for x in batch["html"].to_pylist()]
-            yield pa.RecordBatch.from_pydict({"host": batch["host"], "page_id": batch["page_id"], "outline": pa.array(made, pa.string())})
+            made = [outline(x) for x in batch["html"].to_pylist()]
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "host": batch["host"],
+                    "page_id": batch["page_id"],
+                    "shape": pa.array([x for _, x in made], pa.int64()),
+                    "outline": pa.array([json.dumps(x) for x, _ in made], pa.string()),
+                }
+            )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligned: dict[tuple[str, int], list[int]] = defaultdict(lambda: [0, 0])
+        sums: dict[tuple[str, int, int], list[int]] = defaultdict(lambda: [0, 0, 0, 0])
         opened = lru_cache(64)(json.loads)
         for batch in batches:
-            for name, page, first in zip(*(batch[x].to_pylist() for x in ("host", "outline", "first")), strict=True):
-                found: list[tuple[int, bool]] = []
+            for name, template, page, first in zip(*(batch[x].to_pylist() for x in ("host", "template", "outline", "first")), strict=True):
+                found: list[tuple[int, bool, int, int]] = []
                 align(json.loads(page), opened(first), found)
-                for node, same in found:
-                    counts = aligned[name, node]
+                for node, same, own, alone in found:
+                    counts = sums[name, template, node]
                     counts[0] += 1
                     counts[1] += same
-            if len(aligned) > 1_000_000:
-                yield tabled(aligned)
-                aligned.clear()
-        yield tabled(aligned)
-
-    def tabled(aligned: dict) -> pa.RecordBatch:
-        rows = [(host, node, *counts) for (host, node), counts in aligned.items()]
-        kinds = {"host": pa.string(), "node": pa.int32(), "aligned": pa.int64(), "same": pa.int64()}
+                    counts[2] += own
+                    counts[3] += alone
+            if len(sums) > 1_000_000:
+                yield tabled(sums)
+                sums.clear()
+        yield tabled(sums)
+
+    def tabled(sums: dict) -> pa.RecordBatch:
+        rows = [(*key, *counts) for key, counts in sums.items()]
+        kinds = {"host": pa.string(), "template": pa.int64(), "node": pa.int32()} | dict.fromkeys(measures, pa.int64())
         return pa.RecordBatch.from_pydict({n: pa.array([r[i] for r in rows], k) for i, (n, k) in enumerate(kinds.items())})
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for first, counts in zip(batch["first"].to_pylist(), batch["counts"].to_pylist(), strict=True):
-                rows.append(wrapper(json.loads(first), {x["node"]: x["aligned"] for x in counts}, {x["node"]: x["same"] for x in counts}))
-            yield pa.RecordBatch.from_pydict(
-                {"host": batch["host"]}
-                | {name: pa.array([r[i] for r in rows], pa.string()) for i, name in enumerate(("core", "content"))}
-                | {"constant": pa.array([r[2] for r in rows], pa.list_(pa.int64()))}
-            )
+            for template, main, first, counts in zip(*(batch[x].to_pylist() for x in ("template", "main", "first", "counts")), strict=True):
+                made = wrapper(json.loads(first), {x["node"]: x for x in counts})
+                rows.append(json.dumps([[template, -1] if template == main else [template], *made]))
+            yield pa.RecordBatch.from_pydict({"host": batch["host"], "wrapper": pa.array(rows, pa.string())})
 
+    measures = ("aligned", "same", "own", "alone")
     outlined = blocks.stored(
-        pages.select("host", "page_id", "html").mapInArrow(outlines, "host string, page_id long, outline string"), "outlines"
+        pages.select("host", "page_id", "html")
+        .mapInArrow(outlines, "host string, page_id long, shape long, outline string")
+        .where("shape != 0")
+        .groupBy("host", "shape", "outline")
+        .agg(F.min("page_id").alias("page_id")),
+        "outlines",
+    )
+    shapes = blocks.stored(
+        outlined.groupBy("host", "shape").agg(
+            F.count("*").alias("n"), F.min_by("outline", F.struct("page_id", "outline")).alias("first")
+        ),
+        "shapes",
     )
-    firsts = blocks.stored(outlined.groupBy("host").agg(F.min_by("outline", F.struct("page_id", "outline")).alias("first")), "first-pages")
+    hosts = shapes.groupBy("host").agg(F.sum("n").alias("pages"), F.max(F.struct("n", "shape")).alias("most"))
+    frequent = (F.col("n") >= SHAPE_PAGES) & (F.col("n") >= SHAPE_SHARE * F.col("pages"))
+    templates = blocks.stored(
+        shapes.join(hosts, "host")
+        .where(frequent | (F.col("shape") == F.col("most.shape")))
+        .select("host", F.col("shape").alias("template"), F.col("most.shape").alias("main"), "n", "first"),
+        "templates",
+    )
+    # Where no shape is frequent, the host's only template takes all of its pages.
+    aligned = outlined.join(templates, "host").where((F.col("shape") == F.col("template")) | (F.col("n") < SHAPE_PAGES))
     counts = (
-        outlined.join(firsts, "host")
-        .select("host", "outline", "first")
-        .mapInArrow(compare, "host string, node int, aligned long, same long")
-        .groupBy("host", "node")
-        .agg(F.sum("aligned").alias("aligned"), F.sum("same").alias("same"))
+        aligned.select("host", "template", "outline", "first")
+        .mapInArrow(compare, "host string, template long, node int, aligned long, same long, own long, alone long")
+        .groupBy("host", "template", "node")
+        .agg(*(F.sum(x).alias(x) for x in measures))
     )
-    # A host has as many counts as its first page has elements.
-    by_host = counts.groupBy("host").agg(F.collect_list(F.struct("node", "aligned", "same")).alias("counts"))
+    # A template has as many counts as its first page has elements, and a host has few templates.
+    by_template = counts.groupBy("host", "template").agg(F.collect_list(F.struct("node", *measures)).alias("counts"))
     wrappers = blocks.stored(
-        by_host.join(firsts, "host").select("host", "first", "counts").mapInArrow(learn, "host string, core string, content string, constant array<long>"),
+        by_template.join(templates, ["host", "template"])
+        .select("host", "template", "main", "first", "counts")
+        .mapInArrow(learn, "host string, wrapper string")
+        .groupBy("host")
+        .agg(F.concat(F.lit("["), F.array_join(F.collect_list("wrapper"), ","), F.lit("]")).alias("wrappers")),
         "wrappers",
     )
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @lru_cache(256)
+        def opened(wrappers: str | None) -> dict[int, tuple[str, str, frozenset[int]]]:
+            listed = json.loads(wrappers or "[]")
+            return {x: (core, content, frozenset(constant)) for own, core, content, constant in listed for x in own}
+
         for batch in batches:
-            columns = (batch[x].to_pylist() for x in ("html", "core", "content", "constant"))
-            texts = [main_text(page, core, content, frozenset(constant)) for page, core, content, constant in zip(*columns, strict=True)]
+            texts = [main_text(page, opened(x)) for page, x in zip(batch["html"].to_pylist(), batch["wrappers"].to_pylist(), strict=True)]
             yield pa.RecordBatch.from_pydict({"page_id": batch["page_id"], "url": batch["url"], "text": pa.array(texts, pa.string())})
 
     return (
-        pages.join(wrappers, "host")
-        .select("page_id", "url", "html", "core", "content", "constant")
+        pages.join(wrappers, "host", "left")
+        .select("page_id", "url", "html", "wrappers")
         .mapInArrow(extract, "page_id long, url string, text string")
     )
 
