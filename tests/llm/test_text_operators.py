@@ -146,6 +146,17 @@ def test_language_model_beats_corpus_shares_on_held_out_texts(spark, docs):
     assert sum(x.score for x in held) > 0.95 * sum(x.base_score for x in held)
 
 
+def test_every_word_has_its_own_likelihood_in_each_state():
+    # Expected counts of two states: steps, first states, all tokens, then three words of which the last is unseen.
+    sums = np.array([[5, 1], [1, 5], [1, 1], [6, 6], [6, 2], [0, 4], [0, 0]], np.float32)
+    totals = np.array([8, 4, 0], np.uint64)
+    model = language_model.next_model(sums, totals)
+    shares = (totals + 1.0) / (12 + 2 + 1)
+    assert model.ratios[0, 0] > 1 > model.ratios[1, 0]
+    assert model.ratios[2] == pytest.approx([1, 1])
+    assert shares @ model.ratios == pytest.approx([1, 1])
+
+
 def test_quality_model_learns_held_out_labels(spark):
     # Made-up good and bad texts: plain words against words with marks.
     draw = random.Random(4)

@@ -2,13 +2,13 @@
 
 Latent states stand for kinds of text, such as languages. A word's probability
 in a state is its share of the whole corpus (add-one counts over all training
-tokens), tilted by how much likelier its group of words is in that state. Words
-fall into groups by a hash, so what training learns has a fixed size while the
-word counts grow with the corpus; unseen words keep their corpus share.
+tokens), tilted by how much likelier the word is in that state. The added one
+is split like the whole corpus, so each state's probabilities sum to one, rare words
+keep close to their corpus share, and unseen words have it.
 
-Baum-Welch runs over all training documents: each block of documents returns its
-expected counts, slices of these are added up across blocks, and the sums give
-the next model. For training, a text is cut into runs of :data:`RUN` tokens.
+Baum-Welch runs over all training documents: each block of documents sends its
+expected counts by state for each of its words, these are added up by word across
+blocks, and every block gets the sums of its own words for the next model. For training, a text is cut into runs of :data:`RUN` tokens.
 Scores come from the scaled forward recursion over the whole text.
 
 Tokens are the words with A-Z in lower case and one end token, so an empty or
@@ -31,17 +31,17 @@ from pyspark.sql import functions as F
 from timberline.llm import blocks, text
 
 STATES = 8
-GROUP_BITS = 14
 RUN = 256
 ROUNDS = 4
 END = np.uint64(0x5851F42D4C957F2D)
 _FIRST = np.uint64(1 << 63)
-_SLICES = 16
+#: Keys below this one are no words: blocks add up steps, first states and all tokens by state under them.
+_WORDS_FROM = 1 << 16
 
 
 @dataclass
 class HiddenMarkov:
-    """Start and step probabilities, and each group's likelihood ratio to its corpus share by state."""
+    """Start and step probabilities, and each word's likelihood ratio to its corpus share by state."""
 
     start: np.ndarray
     steps: np.ndarray
@@ -56,7 +56,7 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
 def encode(table: pa.Table) -> dict[str, object]:
     """A block's distinct words, the number of each in training rows, and its texts as places in them."""
     words, offsets = text.word_hashes(*text.utf8(table["text"]))
-    words = np.insert(words, offsets[1:], END)
+    words = np.maximum(np.insert(words, offsets[1:], END), np.uint64(_WORDS_FROM))
     sizes = np.diff(offsets) + 1
     held = table["held_out"].to_numpy(zero_copy_only=False).astype(bool)
     codes, keys = pd.factorize(words)
@@ -81,11 +81,6 @@ _FIELDS = (
 )
 
 
-def group_of(keys: np.ndarray) -> np.ndarray:
-    """The group of each word."""
-    return (text.mix(keys, 5) >> np.uint64(64 - GROUP_BITS)).astype(np.int64)
-
-
 def _sum_for_all(group: np.ndarray, values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """The total of each entry's key; the first entry of a key is marked in the top bit."""
     totals = np.zeros(len(first), np.uint64)
@@ -95,43 +90,15 @@ def _sum_for_all(group: np.ndarray, values: np.ndarray, first: np.ndarray) -> np
     return found
 
 
-def _summed(blocks_df: DataFrame, made) -> np.ndarray:
-    """Sum of the arrays that ``made`` returns for each batch, added up in slices across the cluster."""
-
-    def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = sum(made(batch) for batch in batches)
-        if isinstance(found, np.ndarray):
-            parts = np.array_split(found, _SLICES)
-            yield pa.RecordBatch.from_pydict(
-                {"slice": pa.array(range(_SLICES), pa.int32()), "part": pa.array([x.tobytes() for x in parts])}
-            )
-
-    def add(table: pa.Table) -> pa.Table:
-        whole = sum(blocks.unpacked(x, np.float64) for x in table["part"])
-        return pa.table({"slice": table["slice"][:1], "part": pa.array([whole.tobytes()], pa.binary())})
-
-    rows = blocks_df.mapInArrow(slices, "slice int, part binary").groupBy("slice").applyInArrow(add, "slice int, part binary")
-    return np.concatenate([np.frombuffer(x.part) for x in sorted(rows.collect(), key=lambda x: x.slice)] or [np.zeros(0)])
+def _row(states: int) -> np.dtype:
+    """One number for each state."""
+    return np.dtype((np.float32, (states,)))
 
 
-def _shares(answers: DataFrame, joined: DataFrame) -> tuple[int, np.ndarray]:
-    """Distinct training words, and the add-one counts of each group of words."""
-    size = 1 << GROUP_BITS
-
-    def made(batch: pa.RecordBatch) -> np.ndarray:
-        out = np.zeros(size + 1)
-        for i in range(batch.num_rows):
-            keys, totals = blocks.unpacked(batch["keys"][i], np.uint64), blocks.unpacked(batch["answers"][i], np.uint64)
-            keep = (totals & _FIRST) > 0
-            count = (totals[keep] & ~_FIRST).astype(np.float64)
-            seen = count > 0
-            out[:size] += np.bincount(group_of(keys[keep][seen]), count[seen] + 1, size)
-            out[size] += seen.sum()
-        return out
-
-    found = _summed(joined, made)
-    found = found if len(found) else np.zeros(size + 1)
-    return int(found[size]), found[:size]
+def _sum_states(group: np.ndarray, values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The total of each entry's key by state."""
+    totals = [np.bincount(group, column, len(first)).astype(np.float32) for column in values.T]
+    return np.stack(totals, 1)[group]
 
 
 def _runs(sizes: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
@@ -153,7 +120,7 @@ def _by_step(groups: np.ndarray, begin: np.ndarray, lengths: np.ndarray) -> tupl
 
 
 def expected_counts(model: HiddenMarkov, groups: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Baum-Welch counts: states by group, then steps between states, then first states."""
+    """Baum-Welch counts by state: rows for steps from each state, for first states, for all tokens, and for each word."""
     begin, lengths = _runs(sizes, RUN)
     groups, edges = _by_step(groups, begin, lengths)
     states = len(model.start)
@@ -175,44 +142,56 @@ def expected_counts(model: HiddenMarkov, groups: np.ndarray, sizes: np.ndarray)
         np.matmul(arrive, model.steps.T, out=behind[: b - a])
         before *= behind[: b - a]
     # ahead now holds each token's state probabilities.
-    by_group = [np.bincount(groups, ahead[:, s], 1 << GROUP_BITS) for s in range(states)]
-    return np.concatenate([*by_group, (moves * model.steps).ravel(), ahead[: len(begin)].sum(0)])
+    by_word = np.stack([np.bincount(groups, ahead[:, s], len(model.ratios)) for s in range(states)], 1)
+    return np.vstack([moves * model.steps, ahead[: len(begin)].sum(0), by_word.sum(0), by_word]).astype(np.float32)
 
 
-def train(encoded: DataFrame, shares: np.ndarray, states: int = STATES, rounds: int = ROUNDS, seed: int = 3) -> HiddenMarkov:
-    """Fit by ``rounds`` passes over all training documents."""
-    size = 1 << GROUP_BITS
-    known = np.maximum(shares, 1e-9)
-    tilt = np.exp(0.3 * np.random.default_rng(seed).standard_normal((size, states)))
-    tilt /= (known[:, None] * tilt).sum(0) / known.sum()
+def first_model(keys: np.ndarray, states: int) -> HiddenMarkov:
+    """Where training starts: every word leans a little to some states, by its hash."""
+    draws = np.stack([text.mix(keys, 5 + s) >> np.uint64(11) for s in range(states)], 1) / 2.0**53
     steps = np.full((states, states), 0.1 / states) + 0.9 * np.eye(states)
-    cast = lambda start, steps, ratios: HiddenMarkov(*(np.ascontiguousarray(x, np.float32) for x in (start, steps, ratios)))
-    model = cast(np.full(states, 1 / states), steps, tilt)
-    for _ in range(rounds):
-
-        def made(batch: pa.RecordBatch, model: HiddenMarkov = model) -> np.ndarray:
-            out = np.zeros(states * (size + states + 1))
+    return HiddenMarkov(np.full(states, 1 / states), steps, np.exp(draws - 0.5))
+
+
+def next_model(sums: np.ndarray, totals: np.ndarray) -> HiddenMarkov:
+    """The model for a block's words, from the corpus's expected counts and the words' corpus counts."""
+    states = sums.shape[1]
+    sums = sums.astype(np.float64)
+    moves, first, tokens, by_word = sums[:states] + 1, sums[states] + 1, sums[states + 1] + 1e-3, sums[states + 2 :]
+    share = tokens / tokens.sum()
+    ratios = (by_word + share) / (totals[:, None] + 1.0) / share
+    return HiddenMarkov(first / first.sum(), moves / moves.sum(1, keepdims=True), ratios)
+
+
+def train(counted: DataFrame, buckets: int, states: int = STATES, rounds: int = ROUNDS) -> DataFrame:
+    """Expected counts of each block's words after ``rounds`` passes over all training documents."""
+    kind, schema = _row(states), "block long, keys binary, values binary"
+
+    def expected(cells: dict, model: HiddenMarkov) -> pa.Table:
+        model = HiddenMarkov(*(np.ascontiguousarray(x, np.float32) for x in (model.start, model.steps, model.ratios)))
+        sizes, keep = blocks.unpacked(cells["sizes"], np.int64), ~blocks.unpacked(cells["held"], bool)
+        keys = blocks.unpacked(cells["keys"], np.uint64)
+        found = np.zeros((states + 2 + len(keys), states), np.float32)
+        if keep.any():
+            found = expected_counts(model, blocks.unpacked(cells["words"], np.uint32)[np.repeat(keep, sizes)], sizes[keep])
+        keys = np.concatenate([np.arange(states + 2, dtype=np.uint64), keys])
+        return pa.table({"block": pa.array([cells["block"].as_py()], pa.int64()), "keys": blocks.packed(keys), "values": blocks.packed(found)})
+
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             for i in range(batch.num_rows):
-                sizes = blocks.unpacked(batch["sizes"][i], np.int64)
-                keep = ~blocks.unpacked(batch["held"][i], bool)
-                groups = group_of(blocks.unpacked(batch["keys"][i], np.uint64))[blocks.unpacked(batch["words"][i], np.uint32)]
-                if keep.any():
-                    out += expected_counts(model, groups[np.repeat(keep, sizes)], sizes[keep])
-            return out
-
-        found = _summed(encoded.select("held", "sizes", "words", "keys"), made)
-        if not found.sum() > 0:
-            break
-        counts, moves, first = np.split(found, [states * size, states * (size + states)])
-        # The prior is worth a thousandth of the corpus in each state and keeps every ratio above 0.
-        weight = 1e-3 * known.sum()
-        prior = known / known.sum()
-        counts = counts.reshape(states, size).T + weight * prior[:, None]
-        ratios = counts / counts.sum(0) / prior[:, None]
-        moves = moves.reshape(states, states) + 1
-        model = cast((first + 1) / (first + 1).sum(), moves / moves.sum(1, keepdims=True), ratios)
-    ratios = np.vstack([model.ratios, np.ones(states, np.float32)])
-    return HiddenMarkov(model.start.astype(float), model.steps.astype(float), ratios.astype(float))
+                cells = {name: batch[name][i] for name in batch.schema.names}
+                yield from expected(cells, first_model(blocks.unpacked(cells["keys"], np.uint64), states)).to_batches()
+
+    def go_on(cells: dict, sums: np.ndarray) -> pa.Table:
+        return expected(cells, next_model(sums, blocks.unpacked(cells["totals"], np.uint64)))
+
+    texts = counted.select("block", "held", "sizes", "words", "keys", "totals")
+    sums = blocks.stored(blocks.ask(texts.mapInArrow(begin, schema), _sum_states, kind, buckets), "language-model-states")
+    for _ in range(rounds - 1):
+        found = blocks.with_answers(texts, sums, go_on, kind, schema)
+        sums = blocks.stored(blocks.ask(found, _sum_states, kind, buckets), "language-model-states")
+    return sums
 
 
 def log10_likelihood(model: HiddenMarkov, groups: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -239,17 +218,29 @@ def score(docs: DataFrame, states: int = STATES, rounds: int = ROUNDS) -> DataFr
     )
     sums = encoded.agg(F.sum("distinct"), F.sum("train_tokens")).first()
     tokens = int(sums[1] or 0)
-    answers = blocks.stored(
-        blocks.ask(encoded, _sum_for_all, np.uint64, blocks.buckets_for(int(sums[0] or 0))), "language-model-counts"
+    buckets = blocks.buckets_for(int(sums[0] or 0))
+    answers = blocks.ask(encoded, _sum_for_all, np.uint64, buckets)
+
+    def count(cells: dict, totals: np.ndarray) -> pa.Table:
+        new = int(((totals & _FIRST > 0) & (totals & ~_FIRST > 0)).sum())
+        kept = {name: pa.array([cell.as_py()], cell.type) for name, cell in cells.items()}
+        return pa.table(kept | {"totals": blocks.packed(totals & ~_FIRST), "new": blocks.packed(new)})
+
+    counted = blocks.stored(
+        blocks.with_answers(
+            encoded.select("block", "doc_ids", "held", "sizes", "words", "keys"),
+            answers,
+            count,
+            np.uint64,
+            "block long, doc_ids binary, held binary, sizes binary, words binary, keys binary, totals binary, new long",
+        ),
+        "language-model-counts",
     )
-    distinct, shares = _shares(answers, blocks.keyed(encoded, answers, np.uint64))
-    model = train(encoded, shares, states, rounds)
-    width = tokens + distinct + 1
+    width = tokens + blocks.total(counted, "new") + 1
 
-    def finish(cells: dict, totals: np.ndarray) -> pa.Table:
+    def finish(cells: dict, found: np.ndarray) -> pa.Table:
         words, sizes = blocks.unpacked(cells["words"], np.uint32), blocks.unpacked(cells["sizes"], np.int64)
-        totals = totals & ~_FIRST
-        groups = np.where(totals > 0, group_of(blocks.unpacked(cells["keys"], np.uint64)), 1 << GROUP_BITS)
+        totals = blocks.unpacked(cells["totals"], np.uint64)
         starts = np.cumsum(sizes) - sizes
         base = np.add.reduceat(np.log10((totals + 1.0) / width)[words], starts)
         return pa.table(
@@ -260,15 +251,15 @@ def score(docs: DataFrame, states: int = STATES, rounds: int = ROUNDS) -> DataFr
                 "n_known": np.add.reduceat((totals > 0)[words].astype(np.int64), starts),
                 "train_tokens": np.full(len(sizes), tokens),
                 "base_score": base,
-                "score": base + log10_likelihood(model, groups[words], sizes),
+                "score": base + log10_likelihood(next_model(found, totals), words, sizes),
             }
         )
 
     return blocks.with_answers(
-        encoded.select("block", "doc_ids", "held", "sizes", "words", "keys"),
-        answers,
+        counted.select("block", "doc_ids", "held", "sizes", "words", "keys", "totals"),
+        train(counted, buckets, states, rounds),
         finish,
-        np.uint64,
+        _row(states),
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )
 
