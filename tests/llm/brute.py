@@ -50,3 +50,18 @@ def unrepeated(docs: dict[int, str | None], match: int = 50) -> dict[int, tuple[
                     spans.append((k, k + 1))
         out[i] = (bytes(c for c, g in zip(data, gone) if not g), spans)
     return out
+
+
+def runs(words: list, repeats: int = 4, least: int = 6) -> list[tuple[int, int, int]]:
+    """Start, length and smallest period of every stretch that no neighbour extends."""
+    found = {}
+    for period in range(1, len(words) // repeats + 1):
+        at = 0
+        while at + period < len(words):
+            end = at
+            while end + period < len(words) and words[end] == words[end + period]:
+                end += 1
+            if end > at and end + period - at >= max(least, repeats * period):
+                found.setdefault((at, end + period - at), period)
+            at = end + 1
+    return sorted((start, length, period) for (start, length), period in found.items())

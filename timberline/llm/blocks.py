@@ -26,6 +26,8 @@ BLOCK_BYTES = 4 << 20
 #: Texts that one step in a task works on, and what Spark hands a task's Python side at once.
 STEP_BYTES = 2 << 20
 BATCH_BYTES = 8 << 20
+#: Short texts take more memory for each row than for their bytes, so rows are bounded too.
+STEP_ROWS = 1 << 14
 BUCKET_KEYS = 1 << 20
 
 
@@ -50,8 +52,8 @@ def documents(docs: DataFrame, *columns: str) -> DataFrame:
 
 
 def cut(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = STEP_BYTES) -> Iterator[pa.Table]:
-    """Consecutive rows in tables of at most ``size`` bytes of ``column``; a larger row is alone."""
-    held, held_bytes = [], 0
+    """Consecutive rows in tables of at most ``size`` bytes of ``column`` and :data:`STEP_ROWS`; a larger row is alone."""
+    held, held_bytes, held_rows = [], 0, 0
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -59,19 +61,20 @@ def cut(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = STE
         row = 0
         while row < batch.num_rows:
             before = ends[row - 1] if row else 0
-            upto = int(np.searchsorted(ends, before + size - held_bytes, "right"))
+            upto = min(int(np.searchsorted(ends, before + size - held_bytes, "right")), row + STEP_ROWS - held_rows)
             if upto <= row:
                 if held:
                     yield pa.Table.from_batches(held)
-                    held, held_bytes = [], 0
+                    held, held_bytes, held_rows = [], 0, 0
                     continue
                 upto = row + 1
             held.append(batch.slice(row, upto - row))
             held_bytes += int(ends[upto - 1] - before)
+            held_rows += upto - row
             row = upto
-            if held_bytes >= size:
+            if held_bytes >= size or held_rows >= STEP_ROWS:
                 yield pa.Table.from_batches(held)
-                held, held_bytes = [], 0
+                held, held_bytes, held_rows = [], 0, 0
     if held:
         yield pa.Table.from_batches(held)
 
