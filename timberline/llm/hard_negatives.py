@@ -32,7 +32,7 @@ from timberline.llm import blocks
 ROW_BLOCK = 4096
 ANCHOR_BLOCK = 512
 #: Dimensions read between two looks at the candidates.
-STRIDE = 8
+STRIDE = 16
 
 
 def _by_column(vectors: DataFrame, rows_each: int, scale: int) -> DataFrame:
@@ -77,17 +77,21 @@ class VerticalScan:
         ends = np.stack([anchor * self.low, anchor * self.high])[:, order]
         # What all dimensions from a place in the order on can add, at least and at most.
         rest = np.append(np.cumsum(np.sort(ends, 0)[:, ::-1], 1)[:, ::-1], np.zeros((2, 1), ends.dtype), 1)
-        read = np.zeros(len(rows), anchor.dtype)
+        columns, inside = self.columns, rows
+        read = np.zeros(columns.shape[1], anchor.dtype)
         for at in range(0, len(order), STRIDE):
             some = order[at : at + STRIDE]
-            read = read + anchor[some] @ self.columns[some[:, None], rows]
+            read = read + anchor[some] @ columns[some]
             left = rest[:, min(at + STRIDE, len(order))]
-            keep = hopeful(read + left[0], read + left[1])
+            keep = hopeful(read[inside] + left[0], read[inside] + left[1])
             if not keep.all():
-                rows, read = rows[keep], read[keep]
+                rows, inside = rows[keep], inside[keep]
             if not len(rows):
                 break
-        return rows, read
+            if 2 * len(rows) < len(read):
+                # Few candidates are left, so only their columns are read on.
+                columns, read, inside = columns[:, inside], read[inside], np.arange(len(rows))
+        return rows, read[inside]
 
 
 def _best(k: int):

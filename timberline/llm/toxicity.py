@@ -199,15 +199,15 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, most_rows: int = FIT_ROWS,
         F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic")
     )
     counts = {row["toxic"]: row["count"] for row in usable.groupBy("toxic").count().collect()}
-    by_hash = Window.partitionBy("toxic").orderBy("hash", "doc_id")
-    sample = usable.withColumn("hash", F.xxhash64("doc_id")).withColumn("nth", F.row_number().over(by_hash)).where(F.col("nth") <= most_rows)
-    joined = blocks.documents(docs).join(F.broadcast(sample), "doc_id")
+    hashed = usable.withColumn("hash", F.xxhash64("doc_id"))
+    first = lambda kind: hashed.where(F.col("toxic") == kind).orderBy("hash", "doc_id").limit(most_rows)
+    joined = blocks.documents(docs).join(F.broadcast(first(0).union(first(1))), "doc_id")
     # The sample has a bounded number of rows, so that their bytes can be added up in one order.
-    sizes = joined.select("doc_id", "nth", "toxic", "hash", F.octet_length("text").alias("bytes"))
-    upto = F.sum("bytes").over(Window.orderBy("nth", "toxic", "hash", "doc_id").rowsBetween(Window.unboundedPreceding, 0))
+    sizes = joined.select("doc_id", "hash", F.octet_length("text").alias("bytes"))
+    upto = F.sum("bytes").over(Window.orderBy("hash", "doc_id").rowsBetween(Window.unboundedPreceding, 0))
     chosen = sizes.withColumn("upto", upto).where(F.col("upto") <= most_bytes).select("doc_id").distinct()
-    rows = joined.join(F.broadcast(chosen), "doc_id").select("nth", "toxic", "doc_id", "text").collect()
-    rows.sort(key=lambda row: (row["nth"], row["toxic"], row["doc_id"], row["text"]))
+    rows = joined.join(F.broadcast(chosen), "doc_id").select("hash", "toxic", "doc_id", "text").collect()
+    rows.sort(key=lambda row: (row["hash"], row["doc_id"], row["toxic"], row["text"]))
     kinds = np.array([row["toxic"] for row in rows], np.int64)
     each = np.bincount(kinds, minlength=2)
     weights = np.array([counts[kind] / each[kind] for kind in kinds.tolist()], np.float64)
