@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -9,7 +10,7 @@ import os
 import duckdb
 import pytest
 
-from timberline.plans import analytics, extraction, worksites
+from timberline.plans import analytics, extraction, register, worksites
 from timberline.plans import oracle_sql as sql
 
 CASES = {
@@ -30,6 +31,9 @@ CASES = {
     "species_percentages": (extraction.species_percentages, sql.SPECIES_PERCENTAGES_SQL),
     "filter_harvest_dates": (extraction.filter_harvest_dates, sql.FILTER_HARVEST_DATES_SQL),
     "late_report_audit": (analytics.late_report_audit, sql.LATE_REPORT_AUDIT_SQL),
+    "current_stems": (register.current_stems, sql.CURRENT_STEMS_SQL),
+    "volume_restatements": (register.volume_restatements, sql.VOLUME_RESTATEMENTS_SQL),
+    "dataset_refresh_plan": (register.dataset_refresh_plan, sql.DATASET_REFRESH_PLAN_SQL),
 }
 
 
@@ -38,6 +42,8 @@ def _norm(v):
         return None if math.isnan(v) else round(v, 9)
     if isinstance(v, list):
         return tuple(v)
+    if isinstance(v, dt.datetime) and v.tzinfo:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v
 
 

@@ -21,13 +21,54 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def content_text(value: Column | str) -> Column:
+    """A nested value's JSON text, nulls written out and negative zeros as zeros.
+
+    Values with one text are equal in every nested field, as Spark compares them.
+    """
+    text = F.to_json(_col(value), {"ignoreNullFields": "false"})
+    for end in (",", "}"):
+        text = F.replace(text, F.lit(f":-0.0{end}"), F.lit(f":0.0{end}"))
+    return text
+
+
 def content_digest(value: Column | str) -> Column:
-    """SHA-256 of a nested value's JSON text, nulls written out.
+    """SHA-256 of :func:`content_text`: compares rows without sending their content over the network."""
+    return F.sha2(content_text(value), 256)
+
+
+def _has_gaps(values: Column, absent: Column) -> Column:
+    """Whether a list is null or has null elements: only then is it unknown if it holds an ``absent`` value."""
+    return F.array_contains(values, absent).isNull()
 
-    Values with one digest are equal in every nested field. Rows can so be
-    compared by their whole content without sending it over the network.
+
+def stem_digest(stem: Column | str) -> Column:
+    """Numbers that are equal for stems equal in every nested field, and only for them.
+
+    Spark's hash passes over nulls, so it tells stems apart by their values but not
+    by which fields hold them. Where fields within a stem's lists are null, its text
+    is hashed too; most stems have no such gaps, and texts are slow to make.
     """
-    return F.sha2(F.to_json(_col(value), {"ignoreNullFields": "false"}), 256)
+    s = _col(stem)
+    logs = s["SingleTreeProcessedStem"]["Log"]
+    volumes, diameters = F.flatten(logs["LogVolume"]), F.flatten(logs["LogMeasurement"]["LogDiameter"])
+    number, real, word = F.lit(-(2**63)).cast("long"), F.lit(-1.7e308), F.lit("\x01")
+    gaps = (
+        _has_gaps(s["StemCoordinates"]["Latitude"]["_VALUE"], real)
+        | _has_gaps(s["StemCoordinates"]["Longitude"]["_VALUE"], real)
+        | _has_gaps(logs["LogMeasurement"]["LogLength"], number)
+        | _has_gaps(volumes["_VALUE"], real)
+        | _has_gaps(volumes["_logVolumeCategory"], word)
+        | _has_gaps(diameters["_VALUE"], number)
+        | _has_gaps(diameters["_logDiameterCategory"], word)
+    )
+    single = [s["StemKey"], s["SpeciesGroupKey"], s["SingleTreeProcessedStem"]["DBH"], s["HarvestDate"]]
+    nulls = sum((F.when(x.isNull(), 1 << i).otherwise(0) for i, x in enumerate(single)), F.lit(0))
+    return F.struct(
+        F.xxhash64(s).alias("values"),
+        F.xxhash64(nulls, s).alias("places"),
+        F.when(gaps, F.xxhash64(content_text(s))).alias("text"),
+    )
 
 
 def worksite_id_of(object_definition: Column | str) -> Column:

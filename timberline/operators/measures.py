@@ -72,7 +72,7 @@ def distinct_stem_measures(
     Stems are measured first and told apart by a digest of their content, so
     the shuffle that removes repeats carries a few numbers for each stem.
     """
-    digested = stems.withColumn("content", S.content_digest("stem"))
+    digested = stems.withColumn("content", S.stem_digest("stem"))
     return stem_measures(digested, length, category, extra, keep=("content",)).distinct().drop("content")
 
 

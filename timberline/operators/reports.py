@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from timberline.functions.stems import content_digest, is_valid_stem, worksite_id_of
+from timberline.functions.stems import is_valid_stem, stem_digest, worksite_id_of
 from timberline.schema import SPECIES_FIELDS
 
 REPORT_PARTS = ("Stem", "ObjectDefinition", "SpeciesGroupDefinition")
@@ -146,4 +146,4 @@ def distinct_valid_stems(
     if fields is None:
         return dedup_stems(stems)
     part = F.struct(*(F.col("stem")[name].alias(name) for name in fields)).alias("stem")
-    return stems.select("worksite_id", part, content_digest("stem").alias("content")).distinct().drop("content")
+    return stems.select("worksite_id", part, stem_digest("stem").alias("content")).distinct().drop("content")

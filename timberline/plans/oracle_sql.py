@@ -198,3 +198,86 @@ FROM (SELECT worksite_id, received_at,
 WHERE last_harvest IS NOT NULL
 GROUP BY worksite_id
 """
+
+# Distinct valid stems with their first arrival, and the measures the stem register keeps.
+_VERSIONS = """
+WITH valid AS (
+    SELECT report_id, received_at, Machine.Stem AS Stem,
+           Machine.ObjectDefinition[1].ObjectUserID._VALUE AS worksite_id
+    FROM harvest_reports
+    WHERE len(Machine.Stem) > 0 AND len(Machine.SpeciesGroupDefinition) > 0
+      AND Machine.ObjectDefinition[1].ObjectUserID._VALUE IS NOT NULL
+),
+occurrences AS (
+    SELECT worksite_id, report_id, received_at, generate_subscripts(Stem, 1) AS place, unnest(Stem) AS stem FROM valid
+),
+firsts AS (
+    SELECT worksite_id, stem, received_at, report_id, place,
+           row_number() OVER (PARTITION BY worksite_id, stem ORDER BY received_at, report_id, place) AS nth
+    FROM occurrences
+    WHERE len(stem.StemCoordinates) > 0 AND stem.SingleTreeProcessedStem IS NOT NULL
+      AND stem.SingleTreeProcessedStem.Log[1].LogMeasurement IS NOT NULL
+),
+versions AS (
+    SELECT worksite_id, stem, received_at, report_id, place, stem.StemKey AS stem_key, stem.HarvestDate AS harvest_date,
+           list_sum([l.LogMeasurement.LogLength FOR l IN stem.SingleTreeProcessedStem.Log])::BIGINT AS Length,
+           list_sum([e._VALUE FOR e IN flatten([l.LogVolume FOR l IN stem.SingleTreeProcessedStem.Log IF l.LogVolume IS NOT NULL])
+                     IF e._logVolumeCategory = 'm3sub']) AS Volume,
+           CASE WHEN stem.StemKey IS NULL THEN stem END AS alone
+    FROM firsts WHERE nth = 1
+)
+"""
+
+CURRENT_STEMS_SQL = _VERSIONS + """
+SELECT worksite_id, stem_key, versions, received_at, harvest_date, Length, Volume,
+       stem.SingleTreeProcessedStem.DBH, stem.SpeciesGroupKey
+FROM (
+    SELECT *, count(*) OVER (PARTITION BY worksite_id, stem_key, alone) AS versions,
+           row_number() OVER (PARTITION BY worksite_id, stem_key, alone ORDER BY received_at DESC, report_id DESC, place DESC) AS newest
+    FROM versions
+)
+WHERE newest = 1
+"""
+
+# The register is built anew for each month's end.
+VOLUME_RESTATEMENTS_SQL = _VERSIONS + """,
+months AS (
+    SELECT unnest(generate_series(date_trunc('month', min(received_at)), max(received_at), INTERVAL 1 MONTH)) AS as_of FROM valid
+),
+registers AS (
+    SELECT as_of, harvest_date, Volume,
+           row_number() OVER (PARTITION BY as_of, worksite_id, stem_key, alone ORDER BY received_at DESC, report_id DESC, place DESC) AS newest
+    FROM months JOIN versions ON received_at < as_of + INTERVAL 1 MONTH
+),
+held AS (
+    SELECT as_of::DATE AS as_of, date_trunc('month', harvest_date)::DATE AS harvest_month, count(*) AS stems, sum(Volume) AS volume
+    FROM registers WHERE newest = 1 GROUP BY ALL
+),
+since AS (SELECT harvest_month, min(as_of) AS first FROM held GROUP BY harvest_month)
+SELECT s.harvest_month, m.as_of::DATE, coalesce(h.stems, 0), h.volume
+FROM since s JOIN months m ON m.as_of >= s.first
+LEFT JOIN held h ON h.as_of = m.as_of::DATE AND h.harvest_month IS NOT DISTINCT FROM s.harvest_month
+"""
+
+DATASET_REFRESH_PLAN_SQL = _VERSIONS + """,
+accepted AS (
+    SELECT name, request_id, worksites FROM (
+        SELECT *, row_number() OVER (PARTITION BY name ORDER BY requested_at, request_id) AS nth
+        FROM (SELECT DISTINCT ON (request_id) * FROM extract_requests)
+        WHERE NOT regexp_matches(name, '[/\\\\*?\\[]') AND trim(name) <> ''
+    ) WHERE nth = 1
+),
+stored AS (
+    SELECT regexp_extract(path, '^hdfs://skog-nn01:8020/datasets/([^/]+)\\.parquet/', 1) AS name, max(modificationTime) AS last_modified
+    FROM dataset_files GROUP BY 1 HAVING bool_or(regexp_matches(path, '^hdfs://skog-nn01:8020/datasets/[^/]+\\.parquet/_SUCCESS$'))
+),
+lacking AS (
+    SELECT a.name, count(*) AS n
+    FROM (SELECT DISTINCT name, unnest(worksites) AS worksite_id FROM accepted) a
+    JOIN versions v USING (worksite_id) LEFT JOIN stored s ON s.name = a.name
+    WHERE s.last_modified IS NULL OR v.received_at > s.last_modified GROUP BY a.name
+)
+SELECT a.name, a.request_id, s.last_modified, coalesce(l.n, 0),
+       CASE WHEN s.last_modified IS NULL THEN 'missing' WHEN l.n > 0 THEN 'outdated' ELSE 'current' END
+FROM accepted a LEFT JOIN stored s USING (name) LEFT JOIN lacking l USING (name)
+"""
