@@ -15,7 +15,7 @@ from timberline.operators.reports import (
     valid_reports,
     valid_stems,
 )
-from timberline.operators.species import attach_species, species_groups
+from timberline.operators.species import SPECIES_INPUT, attach_species, species_groups
 
 DATASET_COLUMNS = ["Length", "Volume", "DBH", "SpeciesGroupName"]
 
@@ -25,28 +25,32 @@ def attached_stems(
     worksites: Sequence[str] | None = None,
     length: str = "total",
     extra: Sequence[str] = (),
+    lists: DataFrame | None = None,
 ) -> DataFrame:
     """Distinct valid stems with measures and species names, keys kept.
 
     The whole extraction: valid reports, worksite selection (applied to the
     reports before anything is exploded), explode, stem checks, in-stem
     measures, dedup, species dimension and join. The reports are read twice,
-    once for stems and once for the species lists.
+    once for stems and once for the species lists; ``lists`` may be the same
+    reports read with only the fields that :data:`SPECIES_INPUT` names, a small
+    part of them.
     """
     selected = valid_reports(select_report_worksites(reports, worksites))
+    named = selected if lists is None else valid_reports(select_report_worksites(lists, worksites))
     measures = distinct_stem_measures(valid_stems(explode_stems(selected)), length=length, extra=extra)
-    return attach_species(measures, species_groups(selected))
+    return attach_species(measures, species_groups(named))
 
 
 def stem_dataset(
-    reports: DataFrame, worksites: Sequence[str] | None = None, length: str = "total"
+    reports: DataFrame, worksites: Sequence[str] | None = None, length: str = "total", lists: DataFrame | None = None
 ) -> DataFrame:
     """``Length, Volume, DBH, SpeciesGroupName`` per distinct valid stem with known species.
 
     ``worksites=None`` selects every worksite; an empty list selects none and
     returns an empty table with the same columns. Equal rows are all kept.
     """
-    return attached_stems(reports, worksites, length).select(*DATASET_COLUMNS)
+    return attached_stems(reports, worksites, length, lists=lists).select(*DATASET_COLUMNS)
 
 
 # Feature names a dataset request may ask for, and the columns each adds.

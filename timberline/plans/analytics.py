@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from timberline.operators import analytics as A
 from timberline.operators import audits as Q
-from timberline.operators import datasets as D
 from timberline.operators import measures as M
 from timberline.operators import reports as R
 from timberline.operators import species as SP
 from timberline.operators import worksites as W
+from timberline.plans import stored
 from timberline.sources.tables import read_harvest_reports, read_table
 
 
@@ -29,7 +29,7 @@ def top_worksites_by_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dbh_class_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stems, volume and mean length per 20 mm DBH class and species label."""
-    return A.dbh_class_distribution(D.attached_stems(read_harvest_reports(spark, tables_dir)))
+    return A.dbh_class_distribution(stored.attached_stems(spark, tables_dir))
 
 
 def log_length_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,13 +45,13 @@ def stem_grid_density(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_harvest_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stems, volume and worksites per harvest month and species label."""
-    attached = D.attached_stems(read_harvest_reports(spark, tables_dir), extra=("harvest_date",))
+    attached = stored.attached_stems(spark, tables_dir, extra=("harvest_date",))
     return A.monthly_harvest_volume(attached)
 
 
 def worksite_species_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stems, volume and mean DBH per worksite and species label."""
-    return A.worksite_species_volume(D.attached_stems(read_harvest_reports(spark, tables_dir)))
+    return A.worksite_species_volume(stored.attached_stems(spark, tables_dir))
 
 
 def worksite_volume_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def approx_distinct_stems(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_dbh_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate DBH quartiles per species label."""
-    return A.approx_dbh_quantiles(D.attached_stems(read_harvest_reports(spark, tables_dir)))
+    return A.approx_dbh_quantiles(stored.attached_stems(spark, tables_dir))
 
 
 def report_rejection_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def request_selection_dataset(spark: SparkSession, tables_dir: str) -> DataFrame
     """Per extraction request: matched worksites, stems and dataset rows."""
     reports = read_harvest_reports(spark, tables_dir)
     summary = W.worksite_summary(R.distinct_valid_stems(reports, fields=W.SUMMARY_INPUT))
-    attached = D.attached_stems(reports)
+    attached = stored.attached_stems(spark, tables_dir)
     requests = read_table(spark, tables_dir, "extract_requests")
     return Q.request_selection_dataset(requests, summary, attached)
 

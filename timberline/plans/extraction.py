@@ -10,6 +10,7 @@ from timberline.operators import datasets as D
 from timberline.operators import measures as M
 from timberline.operators import reports as R
 from timberline.operators import species as SP
+from timberline.plans import stored
 from timberline.sources.tables import read_harvest_reports
 
 # Worksite ids used by the published selection job: exact matches only, so
@@ -98,17 +99,17 @@ def stem_measures_first_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attach_species(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stem measures with species names; undefined species dropped."""
-    return D.attached_stems(_reports(spark, tables_dir))
+    return stored.attached_stems(spark, tables_dir)
 
 
 def stem_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stem dataset over all worksites."""
-    return D.stem_dataset(_reports(spark, tables_dir))
+    return stored.stem_dataset(spark, tables_dir)
 
 
 def stem_dataset_first_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stem dataset with the first-log length formula."""
-    return D.stem_dataset(_reports(spark, tables_dir), length="first_log")
+    return stored.stem_dataset(spark, tables_dir, length="first_log")
 
 
 def normalize_species(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,18 +122,18 @@ def normalize_species(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def select_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stem key, length, coordinates, DBH and species of every attached stem."""
-    attached = D.attached_stems(_reports(spark, tables_dir), extra=("latitude", "longitude"))
+    attached = stored.attached_stems(spark, tables_dir, extra=("latitude", "longitude"))
     return D.select_features(attached, REQUESTED_FEATURES)
 
 
 def worksite_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stem length range, mean and tree count per worksite."""
-    return D.worksite_dataset(D.attached_stems(_reports(spark, tables_dir)))
+    return D.worksite_dataset(stored.attached_stems(spark, tables_dir))
 
 
 def species_percentages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each species' share of its worksite's stems, in percent."""
-    return D.species_percentages(D.attached_stems(_reports(spark, tables_dir)))
+    return D.species_percentages(stored.attached_stems(spark, tables_dir))
 
 
 def log_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,7 +148,7 @@ def bark_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_harvest_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attached stems harvested within :data:`HARVEST_WINDOW`."""
-    attached = D.attached_stems(_reports(spark, tables_dir), extra=("harvest_date",))
+    attached = stored.attached_stems(spark, tables_dir, extra=("harvest_date",))
     kept = D.filter_harvest_dates(attached, *HARVEST_WINDOW)
     return kept.select(
         "worksite_id", "stem_key", "harvest_date", "Length", "Volume", "DBH", "SpeciesGroupName"
@@ -156,7 +157,7 @@ def filter_harvest_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def describe_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Name, row count and columns of the stem dataset, named ``stems``."""
-    return D.describe_dataset(D.stem_dataset(_reports(spark, tables_dir)), "stems")
+    return D.describe_dataset(stored.stem_dataset(spark, tables_dir), "stems")
 
 
 def species_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:

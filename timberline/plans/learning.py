@@ -11,6 +11,7 @@ from timberline.operators import clustering as C
 from timberline.operators import datasets as D
 from timberline.operators import features as FE
 from timberline.operators.runs import run_clustering
+from timberline.plans import stored
 from timberline.session import work_dir
 from timberline.sources.tables import read_harvest_reports, read_table
 
@@ -26,7 +27,7 @@ SCORED_WORKSITE = "Älvhöjden 3:12"
 
 
 def _dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.stem_dataset(read_harvest_reports(spark, tables_dir))
+    return stored.stem_dataset(spark, tables_dir)
 
 
 def _points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,7 +52,7 @@ def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keyed_train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attached stems split 77/23 by a hash of their key."""
-    attached = D.attached_stems(read_harvest_reports(spark, tables_dir))
+    attached = stored.attached_stems(spark, tables_dir)
     return FE.keyed_train_test_split(attached, DEFAULTS["ratio"], str(DEFAULTS["seed"]))
 
 
@@ -112,8 +113,7 @@ def score_with_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     loaded = C.NearestCentreModel.load(path)
     if loaded.getCentres() != model.getCentres():
         raise RuntimeError("the reloaded model differs from the saved one")
-    reports = read_harvest_reports(spark, tables_dir)
-    points = FE.prepare_features(D.stem_dataset(reports, [SCORED_WORKSITE]))
+    points = FE.prepare_features(stored.stem_dataset(spark, tables_dir, worksites=[SCORED_WORKSITE]))
     return FE.features_as_array(loaded.transform(points)).select("features", "prediction", "label")
 
 
@@ -126,7 +126,7 @@ def decision_tree_species(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Trained on the keyed training side, scored on the keyed test side.
     """
-    attached = D.attached_stems(read_harvest_reports(spark, tables_dir))
+    attached = stored.attached_stems(spark, tables_dir)
     tagged = attached.withColumn("split", FE.keyed_split(_stem_key(attached)))
     points = FE.prepare_features(tagged.select(*D.DATASET_COLUMNS, "split"), keep=["split"])
     points = points.checkpoint()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from timberline.functions.stems import stem_digest
 from timberline.operators import reports as R
 from timberline.operators import worksites as W
 from timberline.operators.audits import utc_date
@@ -43,12 +44,14 @@ def report_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: i
 def worksite_summary_stream(reports: DataFrame) -> DataFrame:
     """Streaming worksite summary: distinct valid stems kept in state, counted per worksite.
 
-    The stem deduplication keeps every distinct ``(worksite_id, stem)`` in
-    the state store without a watermark, so a stem re-sent months later is
-    still recognised; use the RocksDB state store for large state.
+    The state holds a digest of every distinct stem, three numbers whatever the
+    stem's size, and has no watermark, so a stem re-sent months later is still
+    recognised; use the RocksDB state store for large state.
     """
     stems = R.valid_stems(R.explode_stems(R.valid_reports(reports)))
-    return W.worksite_summary(stems.dropDuplicates(["worksite_id", "stem"]))
+    part = F.struct(*(F.col("stem")[name].alias(name) for name in W.SUMMARY_INPUT)).alias("stem")
+    digested = stems.select("worksite_id", part, stem_digest("stem").alias("content"))
+    return W.worksite_summary(digested.dropDuplicates(["worksite_id", "content"]))
 
 
 def daily_intake_stream(reports: DataFrame) -> DataFrame:
@@ -69,10 +72,10 @@ def daily_intake_stream(reports: DataFrame) -> DataFrame:
     )
 
 
-def _start(result: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+def _start(result: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool, keys: list[str]) -> StreamingQuery:
     writer = (
         result.writeStream.outputMode("update")
-        .foreachBatch(sinks.batch_writer(table_dir))
+        .foreachBatch(sinks.current_writer(table_dir, result.schema, keys))
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -89,7 +92,7 @@ def start_worksite_summary(
 ) -> StreamingQuery:
     """Keep the worksite summary in ``table_dir`` current as reports land in ``source_dir``."""
     stream = worksite_summary_stream(report_stream(spark, source_dir, max_files_per_trigger))
-    return _start(stream, table_dir, checkpoint_dir, available_now)
+    return _start(stream, table_dir, checkpoint_dir, available_now, ["id"])
 
 
 def start_daily_intake(
@@ -102,7 +105,7 @@ def start_daily_intake(
 ) -> StreamingQuery:
     """Keep per-day intake counts in ``table_dir`` current as reports land."""
     stream = daily_intake_stream(report_stream(spark, source_dir, max_files_per_trigger))
-    return _start(stream, table_dir, checkpoint_dir, available_now)
+    return _start(stream, table_dir, checkpoint_dir, available_now, ["day"])
 
 
 def read_worksite_summary(spark: SparkSession, table_dir: str) -> DataFrame:
