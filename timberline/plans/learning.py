@@ -6,10 +6,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from timberline.functions.species import normalize_species_column
 from timberline.operators import classification as CL
 from timberline.operators import clustering as C
 from timberline.operators import datasets as D
 from timberline.operators import features as FE
+from timberline.operators import many_clusterings as MC
+from timberline.operators import requests as RQ
+from timberline.operators.c45 import c45_tree
 from timberline.operators.runs import run_clustering
 from timberline.plans import stored
 from timberline.session import work_dir
@@ -136,6 +140,15 @@ def decision_tree_species(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CL.label_accuracy(CL.predict_labels(model, test))
 
 
+def c45_species_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rules of a pruned C4.5 tree predicting species from length, volume and DBH, with their results on the keyed test side."""
+    attached = stored.attached_stems(spark, tables_dir)
+    measures = ["Length", "Volume", "DBH"]
+    values = [F.coalesce(F.col(name).cast("double"), F.lit(0.0)).alias(name) for name in measures]
+    trained = (FE.keyed_split(_stem_key(attached)) == "train").alias("trained")
+    return c45_tree(attached.select(normalize_species_column("SpeciesGroupName").alias("label"), trained, *values), measures)
+
+
 def cross_validate_tree(spark: SparkSession, tables_dir: str, folds: int = 3) -> DataFrame:
     """Accuracy of the depth-5 entropy tree on each of three balanced folds."""
     points = CL.balanced_folds(_points(spark, tables_dir).checkpoint(), folds)
@@ -232,44 +245,43 @@ def _check_ml_request(r, datasets: set[str]) -> tuple[str | None, dict]:
     return None, args
 
 
+def _clustering_points(rows: DataFrame, labels: set[str | None], features: list[str]) -> DataFrame:
+    """Dataset rows with a number, features without nulls, and a column for each label that a run asks for."""
+    named = [normalize_species_column(F.col(x).cast("string")).alias(f"label {x}") for x in sorted(labels & set(rows.columns))]
+    values = [F.coalesce(F.col(x).cast("double"), F.lit(0.0)).alias(x) for x in features]
+    return rows.select("name", F.monotonically_increasing_id().alias("row"), *values, *named)
+
+
 def serve_ml_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run every queued clustering request against its named dataset.
 
-    The named datasets are the ones the extraction requests build (one
-    extraction serves them all, checkpointed once). Each request is checked
-    first; a rejected run gets one row with its reason, an accepted run one
-    row per cluster of its report. Requests with identical settings are
-    fitted once.
+    The named datasets are the ones the extraction requests build, from one
+    extraction. Each request is checked first; a rejected run gets one row with its
+    reason, an accepted run one row per cluster of its report. All runs are fitted
+    together, in as many passes over the datasets as the longest of them needs.
     """
-    from timberline.operators import requests as RQ
-
     reviewed = RQ.review_extract_requests(read_table(spark, tables_dir, "extract_requests")).checkpoint()
-    rows = RQ.request_dataset_rows(
-        read_harvest_reports(spark, tables_dir), RQ.request_selections(reviewed)
-    ).checkpoint()
+    rows = RQ.request_dataset_rows(read_harvest_reports(spark, tables_dir), RQ.request_selections(reviewed))
     datasets = {r["name"] for r in reviewed.filter("accepted").select("name").collect()}
     queue = read_table(spark, tables_dir, "ml_requests").orderBy("requested_at", "run_id").collect()
-    done: dict[tuple, list | str] = {}
+    checked = [(r, *_check_ml_request(r, datasets)) for r in queue]
+    runs = {r["run_id"]: MC.Run(r["run_id"], r["dataset_name"], **args) for r, reason, args in checked if reason is None}
+    features = FE.numeric_columns(rows)
+    points = _clustering_points(rows, {run.label for run in runs.values()}, features).checkpoint()
+    MC.fit_all(points, list(runs.values()), features)
+    counts = MC.label_counts(points, list(runs.values()), features)
     out = []
-    for r in queue:
-        reason, args = _check_ml_request(r, datasets)
-        if reason is None:
-            key = (r["dataset_name"], *sorted(args.items()))
-            if key not in done:
-                data = rows.filter(F.col("name") == r["dataset_name"]).drop("name")
-                try:
-                    done[key] = run_clustering(data, **args).report.collect()
-                except ValueError as exc:
-                    done[key] = str(exc)
-            result = done[key]
-            if isinstance(result, str):
-                reason = result
-            else:
-                for c in result:
-                    out.append(
-                        (r["run_id"], r["dataset_name"], "ok", None, c["cluster"], c["k"], c["total"],
-                         c["instances"], c["centroid"], dict(c["label_counts"]))
-                    )
+    for r, reason, _ in checked:
+        run = runs.get(r["run_id"])
+        if run is not None and run.centres is None:
+            reason = "the training part is empty"
         if reason is not None:
             out.append((r["run_id"], r["dataset_name"], "rejected", reason, None, None, None, None, None, None))
+            continue
+        found = counts[run.run_id]
+        labels = sorted({label for _, label in found})
+        for cluster in range(run.k):
+            own = {label: found.get((cluster, label), 0) for label in labels}
+            centre = run.centres[cluster].tolist() if cluster < len(run.centres) else None
+            out.append((run.run_id, run.dataset, "ok", None, cluster, run.k, sum(found.values()), sum(own.values()), centre, own))
     return spark.createDataFrame(out, _RUN_SCHEMA)
