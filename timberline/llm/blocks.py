@@ -31,13 +31,33 @@ STEP_ROWS = 1 << 14
 BUCKET_KEYS = 1 << 20
 
 
+#: Has Spark remove the shuffle files of a query when it ends.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, job: str, compression: str = "zstd") -> DataFrame:
     """Write ``df`` to a new shared folder and read it again, which cuts its lineage."""
-    path = work_dir(df.sparkSession, job)
-    df.write.option("compression", compression).parquet(path)
+    return stored_at(df, work_dir(df.sparkSession, job), compression)
+
+
+def stored_at(df: DataFrame, path: str, compression: str = "zstd") -> DataFrame:
+    """Write ``df`` to ``path`` and read it again. What was shuffled for it is not needed any more and goes."""
+    conf = df.sparkSession.conf
+    before = conf.get(_CLEANUP, "false")
+    conf.set(_CLEANUP, "true")
+    try:
+        df.write.option("compression", compression).parquet(path)
+    finally:
+        conf.set(_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a table that the running job wrote to a :func:`work_dir` of its own and has replaced."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def small_batches(spark: SparkSession) -> None:
     """Bound the bytes of a batch, as rows of text may be large: sets ``spark.sql.execution.arrow.maxBytesPerBatch``."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))

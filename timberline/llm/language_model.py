@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timberline.llm import blocks, text
+from timberline.session import work_dir
 
 STATES = 8
 RUN = 256
@@ -187,10 +188,14 @@ def train(counted: DataFrame, buckets: int, states: int = STATES, rounds: int =
         return expected(cells, next_model(sums, blocks.unpacked(cells["totals"], np.uint64)))
 
     texts = counted.select("block", "held", "sizes", "words", "keys", "totals")
-    sums = blocks.stored(blocks.ask(texts.mapInArrow(begin, schema), _sum_states, kind, buckets), "language-model-states")
+    spark, job = counted.sparkSession, "language-model-states"
+    path = work_dir(spark, job)
+    sums = blocks.stored_at(blocks.ask(texts.mapInArrow(begin, schema), _sum_states, kind, buckets), path)
     for _ in range(rounds - 1):
-        found = blocks.with_answers(texts, sums, go_on, kind, schema)
-        sums = blocks.stored(blocks.ask(found, _sum_states, kind, buckets), "language-model-states")
+        found, old, path = blocks.with_answers(texts, sums, go_on, kind, schema), path, work_dir(spark, job)
+        sums = blocks.stored_at(blocks.ask(found, _sum_states, kind, buckets), path)
+        # Only the next round needed them.
+        blocks.discard(spark, old)
     return sums
 
 
