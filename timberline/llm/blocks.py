@@ -143,7 +143,7 @@ def ask(
     answer: Callable[..., np.ndarray],
     value_type: type,
     buckets: int,
-    short_keys: bool = False,
+    with_senders: bool = False,
 ) -> DataFrame:
     """Answer every block about its keys; rows ``(block, bucket, answers)``.
 
@@ -151,22 +151,18 @@ def ask(
     ``values`` (one of ``value_type`` for each key). ``answer(group, values,
     first)`` gets, for one bucket, the number of each entry's key, the values,
     and where each key's entries begin when sorted by key; it returns one answer
-    for each entry. With ``short_keys`` it also gets the block that sent each entry,
-    and keys are sent as 32 bits beside their bucket: a few in ten thousand then
-    meet another key, which suits questions that only narrow a search. Answers of a block, joined by ascending bucket, are in the
-    order of its keys.
+    for each entry. With ``with_senders`` it also gets the block that sent each
+    entry. Answers of a block, joined by ascending bucket, are in the order of
+    its keys.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = np.array([(i << 64) // buckets for i in range(buckets)], np.uint64)
-        shift = np.uint64(33 - buckets.bit_length())
         for batch in batches:
             for i in range(batch.num_rows):
                 keys, values = unpacked(batch["keys"][i], np.uint64), unpacked(batch["values"][i], value_type)
                 at = [0, *np.searchsorted(keys, edges[1:]).tolist(), len(keys)]
                 full = [b for b in range(buckets) if at[b + 1] > at[b]]
-                if short_keys:
-                    keys = ((keys - np.repeat(edges, np.diff(at))) >> shift).astype(np.uint32)
                 yield pa.RecordBatch.from_pydict(
                     {
                         "block": pa.array([batch["block"][i].as_py()] * len(full), pa.int64()),
@@ -177,7 +173,7 @@ def ask(
                 )
 
     def combine(table: pa.Table) -> pa.Table:
-        keys = [unpacked(x, np.uint32 if short_keys else np.uint64) for x in table["keys"]]
+        keys = [unpacked(x, np.uint64) for x in table["keys"]]
         values = np.concatenate([unpacked(x, value_type) for x in table["values"]])
         ends = np.cumsum([len(x) for x in keys])
         keys = np.concatenate(keys)
@@ -186,7 +182,7 @@ def ask(
         new = np.append(True, ranked[1:] != ranked[:-1])
         group = np.empty(len(keys), np.int64)
         group[order] = np.cumsum(new) - 1
-        senders = [np.repeat(table["block"].to_numpy(), np.diff(ends, prepend=0))] if short_keys else []
+        senders = [np.repeat(table["block"].to_numpy(), np.diff(ends, prepend=0))] if with_senders else []
         found = answer(group, values, order[np.flatnonzero(new)], *senders)
         return pa.table(
             {
