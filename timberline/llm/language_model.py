@@ -34,6 +34,8 @@ from timberline.session import work_dir
 STATES = 8
 RUN = 256
 ROUNDS = 4
+#: Text in one block. Every block is told the sums of all its words in each round, and larger blocks share more of them.
+BLOCK_BYTES = 16 << 20
 END = np.uint64(0x5851F42D4C957F2D)
 _FIRST = np.uint64(1 << 63)
 #: Keys below this one are no words: blocks add up steps, first states and all tokens by state under them.
@@ -218,9 +220,9 @@ def log10_likelihood(model: HiddenMarkov, groups: np.ndarray, sizes: np.ndarray)
 
 def score(docs: DataFrame, states: int = STATES, rounds: int = ROUNDS) -> DataFrame:
     """Learn from rows that aren't held out, then score every document."""
-    encoded = blocks.stored(
-        blocks.per_block(blocks.documents(docs, held_out().alias("held_out")), encode, _FIELDS), "language-model"
-    )
+    path = work_dir(docs.sparkSession, "language-model")
+    numbered = blocks.documents(docs, held_out().alias("held_out"))
+    encoded = blocks.stored_at(blocks.per_block(numbered, encode, _FIELDS, BLOCK_BYTES), path)
     sums = encoded.agg(F.sum("distinct"), F.sum("train_tokens")).first()
     tokens = int(sums[1] or 0)
     buckets = blocks.buckets_for(int(sums[0] or 0))
@@ -241,6 +243,8 @@ def score(docs: DataFrame, states: int = STATES, rounds: int = ROUNDS) -> DataFr
         ),
         "language-model-counts",
     )
+    # What was encoded is held by this table too.
+    blocks.discard(docs.sparkSession, path)
     width = tokens + blocks.total(counted, "new") + 1
 
     def finish(cells: dict, found: np.ndarray) -> pa.Table:
