@@ -36,6 +36,8 @@ RUN = 256
 ROUNDS = 4
 #: Text in one block. Every block is told the sums of all its words in each round, and larger blocks share more of them.
 BLOCK_BYTES = 16 << 20
+#: Tokens worked on at once.
+PART_TOKENS = 1 << 19
 END = np.uint64(0x5851F42D4C957F2D)
 _FIRST = np.uint64(1 << 63)
 #: Keys below this one are no words: blocks add up steps, first states and all tokens by state under them.
@@ -104,6 +106,14 @@ def _sum_states(group: np.ndarray, values: np.ndarray, first: np.ndarray) -> np.
     return np.stack(totals, 1)[group]
 
 
+def _parts(sizes: np.ndarray) -> Iterator[tuple[slice, slice]]:
+    """Texts of about :data:`PART_TOKENS` in all, and their tokens."""
+    ends = np.append(0, np.cumsum(sizes))
+    edges = np.unique(np.append(np.searchsorted(ends, np.arange(0, ends[-1], PART_TOKENS)), len(sizes)))
+    for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+        yield slice(a, b), slice(int(ends[a]), int(ends[b]))
+
+
 def _runs(sizes: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
     """Where runs of at most ``longest`` tokens begin, and their lengths, longest first."""
     count = -(-sizes // longest)
@@ -176,7 +186,9 @@ def train(counted: DataFrame, buckets: int, states: int = STATES, rounds: int =
         keys = blocks.unpacked(cells["keys"], np.uint64)
         found = np.zeros((states + 2 + len(keys), states), np.float32)
         if keep.any():
-            found = expected_counts(model, blocks.unpacked(cells["words"], np.uint32)[np.repeat(keep, sizes)], sizes[keep])
+            words, sizes = blocks.unpacked(cells["words"], np.uint32)[np.repeat(keep, sizes)], sizes[keep]
+            for texts, tokens in _parts(sizes):
+                found += expected_counts(model, words[tokens], sizes[texts])
         keys = np.concatenate([np.arange(states + 2, dtype=np.uint64), keys])
         return pa.table({"block": pa.array([cells["block"].as_py()], pa.int64()), "keys": blocks.packed(keys), "values": blocks.packed(found)})
 
@@ -252,6 +264,8 @@ def score(docs: DataFrame, states: int = STATES, rounds: int = ROUNDS) -> DataFr
         totals = blocks.unpacked(cells["totals"], np.uint64)
         starts = np.cumsum(sizes) - sizes
         base = np.add.reduceat(np.log10((totals + 1.0) / width)[words], starts)
+        model = next_model(found, totals)
+        above = [log10_likelihood(model, words[tokens], sizes[texts]) for texts, tokens in _parts(sizes)]
         return pa.table(
             {
                 "doc_id": blocks.unpacked(cells["doc_ids"], np.int64),
@@ -260,7 +274,7 @@ def score(docs: DataFrame, states: int = STATES, rounds: int = ROUNDS) -> DataFr
                 "n_known": np.add.reduceat((totals > 0)[words].astype(np.int64), starts),
                 "train_tokens": np.full(len(sizes), tokens),
                 "base_score": base,
-                "score": base + log10_likelihood(next_model(found, totals), words, sizes),
+                "score": base + np.concatenate(above),
             }
         )
 
