@@ -69,7 +69,7 @@ ENDS = {
     **dict.fromkeys(BLOCK - {"html", "body", "tbody", "tfoot", "thead", "tr", "option", "optgroup", "caption"}, {"p"}),
     "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
     "th": {"td", "th"}, "option": {"option"},
-}
+}
 SCOPES = set("html body table ul ol dl div article section main td th blockquote nav aside footer header form".split())
 #: Levels of elements that are aligned; text further down counts for the last of them.
 LEVELS = 48

@@ -30,7 +30,7 @@ FIT_ROWS = 20_000
 FEATURES = [
     "length", "words", "upper", "digits", "marks", "symbols", "bars", "lines", "other_letters",
     "word_length", "distinct_words", "repeated_next", "distinct_runs", "sentence_ends",
-]
+]
 
 
 def _kinds() -> np.ndarray:
@@ -60,7 +60,7 @@ def features(texts: pa.ChunkedArray) -> np.ndarray:
             (same[np.maximum(starts[1:] - 1, starts[:-1])] - same[starts[:-1]]) / np.maximum(count, 1),
             own(runs, run_starts), kinds[:, 7],
         ]
-    )
+    )
 
 
 @dataclass
