@@ -162,7 +162,7 @@ def test_digest_sees_nulls_and_their_places_but_no_sign_of_zero(spark):
         log(400, [("m3sub", 0.0)]), log(400, [("m3sub", -0.0)]),
         log(400, [("m3sub", None), ("m3sub", 0.5)]), log(400, [("m3sub", 0.5), ("m3sub", None)]),
         X.stem(7, None, None, [(400, [])]), X.stem(7, None, None, [(400, [])]).replace("<StemKey>7</StemKey>", "<SpeciesGroupKey>7</SpeciesGroupKey>"),
-    ]
+    ]
     stems = R.explode_stems(R.valid_reports(reports_frame(spark, [X.report(["A"], GRAN, texts)])))
     digests = [tuple(r["d"]) for r in stems.select(F.posexplode(F.array(stem_digest("stem"))).alias("i", "d")).collect()]
     assert digests[0] == digests[1] and len(set(digests)) == 5
