@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from timberline.functions.species import normalize_species_column
+from timberline.operators.reports import by_content
 
 
 def _label() -> Column:
@@ -192,7 +193,7 @@ def log_diameter_classes(logs: DataFrame, width: int = 20) -> DataFrame:
 def first_senders(stems: DataFrame) -> DataFrame:
     """Distinct stems with the file of the earliest-received report that has them (ties: lowest id)."""
     return (
-        stems.groupBy("worksite_id", "stem")
+        by_content(stems).groupBy("worksite_id", "content", "stem")
         .agg(F.min(F.struct("received_at", "report_id", "source_file")).alias("first"))
         .select("worksite_id", "stem", F.col("first.source_file").alias("source_file"))
     )
