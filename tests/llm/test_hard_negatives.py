@@ -60,3 +60,9 @@ def test_no_rows_and_no_positives(spark):
     assert H.hard_negatives(spark.createDataFrame([], schema), F.lit(True)).collect() == []
     alone = spark.createDataFrame([(0, [1.0], 1), (1, [0.9], 2)], schema)
     assert H.hard_negatives(alone, F.lit(True)).collect() == []
+
+
+def test_anchors_are_not_copied_to_every_executor(spark):
+    table = spark.createDataFrame(_vectors(), "vec_id long, embedding array<float>, label int")
+    plan = H.hard_negatives(table, F.col("vec_id") % 50 == 0)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [dims" in plan and "BroadcastHashJoin [dims" not in plan

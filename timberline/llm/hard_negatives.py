@@ -178,12 +178,6 @@ def hard_negatives(
         F.col("columns").alias("anchors"),
     )
     asked = blocks.stored(asked, "anchors")
-    # Row blocks are dealt to as many places as there are blocks, and every block of anchors visits each place.
-    places = max(1, rows.count())
-    dealt = rows.withColumn("place", F.pmod(F.xxhash64("block"), F.lit(places))).repartition(places, "dims", "place")
-
-    def pairs(anchor_blocks: DataFrame) -> DataFrame:
-        return dealt.join(anchor_blocks.withColumn("place", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(places - 1).cast("long")))), ["dims", "place"])
 
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cells, j, own, label, anchor, ids, labels, scan in _scans(batches):
@@ -198,7 +192,7 @@ def hard_negatives(
                 }
             )
 
-    same = pairs(asked).mapInArrow(nearest, "anchor_block long, place_in_block int, vec_id long, score long")
+    same = blocks.facing(rows, asked).mapInArrow(nearest, "anchor_block long, place_in_block int, vec_id long, score long")
     same = same.withColumn("nth", _rank("anchor_block", "place_in_block")).where(F.col("nth") <= positives)
     # The windows of an anchor travel with its block.
     chosen = same.groupBy("anchor_block").agg(F.collect_list(F.struct("place_in_block", "nth", "vec_id", "score")).alias("positives"))
@@ -235,7 +229,7 @@ def hard_negatives(
                         }
                     )
 
-    found = pairs(chosen).mapInArrow(
+    found = blocks.facing(rows, chosen).mapInArrow(
         within,
         "anchor_block long, place_in_block int, nth int, anchor_id long, positive_id long, positive_score long, vec_id long, score long",
     )
