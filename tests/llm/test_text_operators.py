@@ -185,6 +185,13 @@ def test_nearest_vectors_equal_a_full_sort(spark):
         assert got[q] == [(i, -s) for s, i in best]
 
 
+def test_the_search_for_nearest_vectors_is_spread_over_tasks(spark):
+    rows = [(i, [i / 100, 1.0]) for i in range(100)]
+    found = nearest.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 20 == 0, 5)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [dims" in plan and "BroadcastHashJoin [dims" not in plan
+
+
 def test_license_notices_are_found_whatever_surrounds_them(spark):
     rows = [(1, "x " * 50 + "Released under the MIT License. " + "y " * 90), (2, "Released under the"), (3, None), (4, "")]
     rows.append((5, "This work is licensed under the GNU General Public License, version 3.\n" * 3))

@@ -3,8 +3,10 @@
 Every query is scored against every row, in blocks, by matrix products. Nothing
 is sorted to find a query's k-th best score: blocks count scores in a few hundred
 bins, the counts are added up across the cluster, and the bin that holds the k-th
-score is divided again until it is a single value. A last pass keeps the scores
-above that value, and of the rows tied with it the smallest ids.
+score is divided again until few rows lie above its lower end. A last pass keeps
+the scores above that value, and of the rows tied with it the smallest ids. The
+first bins begin at a score that enough rows are known to reach, so that few scores
+are counted at all.
 
 Components are multiplied by ``scale`` and rounded down, so scores are whole
 numbers. Vectors that are null, or hold a null or non-finite component, take no
@@ -27,6 +29,7 @@ from timberline.llm import blocks
 QUERY_BLOCK = 1024
 ROW_BLOCK = 8192
 BINS = 256
+_LEAST, _MOST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
 
 def _packed(vectors: DataFrame, rows_each: int, scale: int) -> DataFrame:
@@ -48,22 +51,46 @@ def _packed(vectors: DataFrame, rows_each: int, scale: int) -> DataFrame:
     return vectors.mapInArrow(rows, "dims int, ids binary, matrix binary")
 
 
-def _product(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Exact whole-number inner products."""
-    if np.abs(queries).max(initial=0) * np.abs(rows).max(initial=0) * queries.shape[1] < 2**53:
-        return (queries @ rows.T).astype(np.int64)
-    return queries.astype(np.int64) @ rows.astype(np.int64).T
+def _exact(queries: np.ndarray, rows: np.ndarray) -> type:
+    """The fastest kind of number in which whole-number inner products stay exact."""
+    most = np.abs(queries).max(initial=0) * np.abs(rows).max(initial=0) * queries.shape[1]
+    return np.float32 if most < 2**24 else np.float64 if most < 2**53 else np.int64
 
 
 def _scored(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """For each pair of blocks: the query block's cells, its ids, the rows' ids, and the scores (own rows: None of them)."""
+    """For each pair of blocks: the query block's cells, its ids, the rows' ascending ids, and the scores.
+
+    A query's own rows score :func:`_none`.
+    """
     for batch in batches:
         for i in range(batch.num_rows):
             dims = batch["dims"][i].as_py()
             ids, query_ids = (blocks.unpacked(batch[x][i], np.int64) for x in ("ids", "query_ids"))
-            rows, queries = (blocks.unpacked(batch[x][i], np.float64) for x in ("matrix", "queries"))
-            scores = _product(queries.reshape(len(query_ids), dims), rows.reshape(len(ids), dims))
-            yield batch.slice(i, 1), query_ids, ids, scores, ids[None, :] != query_ids[:, None]
+            rows, queries = (blocks.unpacked(batch[x][i], np.float64).reshape(-1, dims) for x in ("matrix", "queries"))
+            order, kind = np.argsort(ids, kind="stable"), _exact(queries, rows)
+            ids = ids[order]
+            scores = queries.astype(kind) @ rows[order].astype(kind).T
+            first, last = np.searchsorted(ids, query_ids, "left"), np.searchsorted(ids, query_ids, "right")
+            for query in np.flatnonzero(last > first):
+                scores[query, first[query] : last[query]] = _none(scores)
+            yield batch.slice(i, 1), query_ids, ids, scores
+
+
+def _none(scores: np.ndarray) -> float:
+    """Less than any score."""
+    return _LEAST if scores.dtype == np.int64 else -np.inf
+
+
+def _whole(scores: np.ndarray, none: int) -> np.ndarray:
+    """Scores as integers, with ``none`` where there is none."""
+    there = scores > _none(scores)
+    return np.where(there, np.where(there, scores, 0).astype(np.int64), none)
+
+
+def _reaching(scores: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query, row and score where a score is at least its query's ``least``, by query and row."""
+    query, row = np.nonzero(scores >= np.maximum(least, _LEAST + 1).astype(scores.dtype)[:, None])
+    return query, row, scores[query, row].astype(np.int64)
 
 
 def top_k(vectors: DataFrame, queries: F.Column, k: int = 20, scale: int = 64) -> DataFrame:
@@ -81,32 +108,41 @@ def top_k(vectors: DataFrame, queries: F.Column, k: int = 20, scale: int = 64) -
         asked.select("dims", F.col("ids").alias("query_ids"), F.col("matrix").alias("queries"), F.expr("uuid()").alias("block")), "queries"
     )
     # Every query block meets every block of rows of its length.
-    pairs = lambda limits: rows.join(asked.join(limits, "block") if limits else asked, "dims")
+    pairs = lambda limits: blocks.facing(rows, asked.join(limits, "block") if limits else asked)
 
     def bounds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cells, _, _, scores, other in _scored(batches):
-            low = np.where(other, scores, np.iinfo(np.int64).max).min(1)
-            high = np.where(other, scores, np.iinfo(np.int64).min).max(1)
-            yield pa.RecordBatch.from_pydict({"block": cells["block"], "low": blocks.packed(low), "high": blocks.packed(high)})
+        for cells, _, _, scores in _scored(batches):
+            # The best of each of k groups of rows: k rows reach the smallest of these.
+            each = scores.shape[1] // k
+            sure = np.full(len(scores), _LEAST)
+            if each:
+                sure = _whole(scores[:, : k * each].reshape(len(scores), k, each).max(2).min(1), _LEAST)
+            low = sure
+            if (sure == _LEAST).any():
+                low = np.where(sure == _LEAST, _whole(scores, _MOST).min(1), sure)
+            found = {"low": low, "high": _whole(scores.max(1), _LEAST), "sure": sure}
+            yield pa.RecordBatch.from_pydict({"block": cells["block"]} | {name: blocks.packed(x) for name, x in found.items()})
 
     def widest(table: pa.Table) -> pa.Table:
         low = np.min([blocks.unpacked(x, np.int64) for x in table["low"]], axis=0)
         high = np.max([blocks.unpacked(x, np.int64) for x in table["high"]], axis=0)
+        sure = np.max([blocks.unpacked(x, np.int64) for x in table["sure"]], axis=0)
         # A query without any other row has nothing to search.
-        low = np.minimum(low, high)
+        low = np.minimum(np.maximum(low, sure), high)
         return pa.table({"block": table["block"][:1], "low": blocks.packed(low), "width": blocks.packed(high - low + 1), "above": blocks.packed(0 * low), "open": pa.array([bool((high > low).any())])})
 
     state = "block string, low binary, width binary, above binary, open boolean"
     limits = blocks.stored(
-        pairs(None).mapInArrow(bounds, "block string, low binary, high binary").groupBy("block").applyInArrow(widest, state), "limits"
+        pairs(None).mapInArrow(bounds, "block string, low binary, high binary, sure binary").groupBy("block").applyInArrow(widest, state), "limits"
     )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cells, query_ids, _, scores, other in _scored(batches):
+        for cells, query_ids, _, scores in _scored(batches):
             low, width = (blocks.unpacked(cells[x][0], np.int64) for x in ("low", "width"))
-            bins = (scores - low[:, None]) // -(-width // BINS)[:, None]
-            inside = other & (scores >= low[:, None]) & (scores < (low + width)[:, None])
-            at = (bins + np.arange(len(query_ids))[:, None] * BINS)[inside]
+            query, _, score = _reaching(scores, low)
+            inside = score < (low + width)[query]
+            query, score = query[inside], score[inside]
+            at = query * BINS + (score - low[query]) // -(-width // BINS)[query]
             counts = np.bincount(at, minlength=len(query_ids) * BINS)
             yield pa.RecordBatch.from_pydict(
                 {"block": cells["block"], "counts": blocks.packed(counts)} | {x: cells[x] for x in ("low", "width", "above")}
@@ -120,8 +156,10 @@ def top_k(vectors: DataFrame, queries: F.Column, k: int = 20, scale: int = 64) -
         nth = np.where(from_top[:, -1] >= k, (from_top >= k).argmax(1), BINS - 1)
         rows_at = np.arange(len(low))
         passed = np.where(nth > 0, from_top[rows_at, nth - 1], above)
+        # A last pass may keep a few rows more than it has to.
+        many = (step > 1) & (from_top[rows_at, nth] > 4 * k)
         return pa.table(
-            {"block": table["block"][:1], "low": blocks.packed(low + (BINS - 1 - nth) * step), "width": blocks.packed(step), "above": blocks.packed(passed), "open": pa.array([bool((step > 1).any())])}
+            {"block": table["block"][:1], "low": blocks.packed(low + (BINS - 1 - nth) * step), "width": blocks.packed(step), "above": blocks.packed(passed), "open": pa.array([bool(many.any())])}
         )
 
     while limits.where("open").head(1):
@@ -129,14 +167,14 @@ def top_k(vectors: DataFrame, queries: F.Column, k: int = 20, scale: int = 64) -
         limits = blocks.stored(counted.groupBy("block").applyInArrow(refine, state), "limits")
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cells, query_ids, ids, scores, other in _scored(batches):
+        for cells, query_ids, ids, scores in _scored(batches):
             least = blocks.unpacked(cells["low"][0], np.int64)
-            order = np.argsort(ids, kind="stable")
-            ids, scores, other = ids[order], scores[:, order], other[:, order]
-            tied = other & (scores == least[:, None])
-            keep = (other & (scores > least[:, None])) | (tied & (np.cumsum(tied, 1) <= k))
-            query, row = np.nonzero(keep)
-            yield pa.RecordBatch.from_pydict({"query_id": query_ids[query], "vec_id": ids[row], "score": scores[query, row]})
+            query, row, score = _reaching(scores, least)
+            tied = score == least[query]
+            ties = np.cumsum(tied)
+            before = np.append(0, ties)[np.searchsorted(query, query, "left")]
+            keep = ~tied | (ties - before <= k)
+            yield pa.RecordBatch.from_pydict({"query_id": query_ids[query[keep]], "vec_id": ids[row[keep]], "score": score[keep]})
 
     found = pairs(limits).mapInArrow(best, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
