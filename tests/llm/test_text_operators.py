@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 import random
 import zlib
 
@@ -23,6 +24,7 @@ from timberline.llm import (
     repeated_text,
 )
 from timberline.llm.tokens import BlockTokenizer
+from timberline.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, score double, key string"
 
@@ -83,6 +85,13 @@ def test_repeated_bytes_are_those_of_a_direct_search(table, docs):
     assert all(x.text == bytes(x.kept).decode(errors="ignore") or "�" not in x.text for x in found.values())
 
 
+def test_finding_repeats_leaves_no_finished_steps_on_disk(spark):
+    texts = spark.createDataFrame([(i, "the same passage in every document " * 3 + str(i)) for i in range(5)], "doc_id long, text string")
+    repeated_text.unrepeated(texts)
+    folder = Path(checkpoint_root(spark)) / "timberline"
+    assert not [x for name in ("answers", "copies", "matches") for x in (folder / name).glob("*")]
+
+
 def test_items_are_found_where_enough_of_their_shingles_are(spark, table, docs):
     items = {1: docs[82], 2: docs[70][:150], 3: "never seen in any of these texts at all", 4: "", 5: None, 6: "one"}
     found = contamination.contaminated(table, spark.createDataFrame(list(items.items()), "item_id long, text string"))
