@@ -87,9 +87,11 @@ def test_repeated_bytes_are_those_of_a_direct_search(table, docs):
 
 def test_finding_repeats_leaves_no_finished_steps_on_disk(spark):
     texts = spark.createDataFrame([(i, "the same passage in every document " * 3 + str(i)) for i in range(5)], "doc_id long, text string")
-    repeated_text.unrepeated(texts)
     folder = Path(checkpoint_root(spark)) / "timberline"
-    assert not [x for name in ("answers", "copies", "matches") for x in (folder / name).glob("*")]
+    kept = lambda: {x for name in ("answers", "copies", "matches") for x in (folder / name).glob("*")}
+    before = kept()
+    repeated_text.unrepeated(texts)
+    assert kept() == before
 
 
 def test_items_are_found_where_enough_of_their_shingles_are(spark, table, docs):
