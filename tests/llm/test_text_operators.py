@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.llm import brute
 from timberline.llm import (
+    blocks,
     contamination,
     language_model,
     licenses,
@@ -145,6 +146,23 @@ def test_forward_recursion_equals_the_sum_over_all_paths():
     assert found[0] == pytest.approx(np.log10(total))
 
 
+def test_language_model_shuffles_some_of_its_blocks_at_a_time(spark, monkeypatch):
+    sizes, join = [], blocks.with_answers
+
+    def counted(texts, *others):
+        sizes.append(texts.count())
+        return join(texts, *others)
+
+    monkeypatch.setattr(blocks, "with_answers", counted)
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 1 << 10)
+    rows = spark.createDataFrame([(i, f"word{i} and others " * 60) for i in range(64)], "doc_id long, text string")
+    scores = language_model.score(rows, states=2, rounds=2)
+    assert scores.count() == 64
+    # Counting, the second round and scoring each visit every block once.
+    assert sum(sizes) == 3 * 64
+    assert max(sizes) < 64 / 2
+
+
 def test_language_model_beats_corpus_shares_on_held_out_texts(spark, docs):
     # Made-up texts in two word sets, so that states have something to learn.
     draw = random.Random(3)

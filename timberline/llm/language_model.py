@@ -19,7 +19,7 @@ probability of an unseen word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,7 +29,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timberline.llm import blocks, text
-from timberline.session import work_dir
 
 STATES = 8
 RUN = 256
@@ -176,7 +175,7 @@ def next_model(sums: np.ndarray, totals: np.ndarray) -> HiddenMarkov:
     return HiddenMarkov(first / first.sum(), moves / moves.sum(1, keepdims=True), ratios)
 
 
-def train(counted: DataFrame, buckets: int, states: int = STATES, rounds: int = ROUNDS) -> DataFrame:
+def train(counted: blocks.Parts, buckets: int, states: int = STATES, rounds: int = ROUNDS) -> blocks.Parts:
     """Expected counts of each block's words after ``rounds`` passes over all training documents."""
     kind, schema = _row(states), "block long, keys binary, values binary"
 
@@ -201,15 +200,15 @@ def train(counted: DataFrame, buckets: int, states: int = STATES, rounds: int =
     def go_on(cells: dict, sums: np.ndarray) -> pa.Table:
         return expected(cells, next_model(sums, blocks.unpacked(cells["totals"], np.uint64)))
 
-    texts = counted.select("block", "held", "sizes", "words", "keys", "totals")
-    spark, job = counted.sparkSession, "language-model-states"
-    path = work_dir(spark, job)
-    sums = blocks.stored_at(blocks.ask(texts.mapInArrow(begin, schema), _sum_states, kind, buckets), path)
+    def ask(found: Iterable[DataFrame]) -> blocks.Parts:
+        return blocks.ask_in_parts(found, _sum_states, kind, buckets, counted.spark, "language-model-states")
+
+    columns = ("block", "held", "sizes", "words", "keys", "totals")
+    sums = ask(texts.select(*columns).mapInArrow(begin, schema) for texts in [counted.table()])
     for _ in range(rounds - 1):
-        found, old, path = blocks.with_answers(texts, sums, go_on, kind, schema), path, work_dir(spark, job)
-        sums = blocks.stored_at(blocks.ask(found, _sum_states, kind, buckets), path)
-        # Only the next round needed them.
-        blocks.discard(spark, old)
+        # Only this round needs the sums of the one before.
+        pairs = zip(sums.used_up(), counted.each(), strict=True)
+        sums = ask(blocks.with_answers(texts.select(*columns), known, go_on, kind, schema) for known, texts in pairs)
     return sums
 
 
@@ -232,32 +231,32 @@ def log10_likelihood(model: HiddenMarkov, groups: np.ndarray, sizes: np.ndarray)
 
 def score(docs: DataFrame, states: int = STATES, rounds: int = ROUNDS) -> DataFrame:
     """Learn from rows that aren't held out, then score every document."""
-    path = work_dir(docs.sparkSession, "language-model")
+    spark = docs.sparkSession
     numbered = blocks.documents(docs, held_out().alias("held_out"))
-    encoded = blocks.stored_at(blocks.per_block(numbered, encode, _FIELDS, BLOCK_BYTES), path)
-    sums = encoded.agg(F.sum("distinct"), F.sum("train_tokens")).first()
+    encoded = blocks.stored_in_parts(spark, [blocks.per_block(numbered, encode, _FIELDS, BLOCK_BYTES)], "block", "language-model")
+    sums = encoded.table().agg(F.sum("distinct"), F.sum("train_tokens")).first()
     tokens = int(sums[1] or 0)
     buckets = blocks.buckets_for(int(sums[0] or 0))
-    answers = blocks.ask(encoded, _sum_for_all, np.uint64, buckets)
+    answers = blocks.ask_in_parts([encoded.table()], _sum_for_all, np.uint64, buckets, spark, "language-model-totals")
 
     def count(cells: dict, totals: np.ndarray) -> pa.Table:
         new = int(((totals & _FIRST > 0) & (totals & ~_FIRST > 0)).sum())
         kept = {name: pa.array([cell.as_py()], cell.type) for name, cell in cells.items()}
         return pa.table(kept | {"totals": blocks.packed(totals & ~_FIRST), "new": blocks.packed(new)})
 
-    counted = blocks.stored(
-        blocks.with_answers(
-            encoded.select("block", "doc_ids", "held", "sizes", "words", "keys"),
-            answers,
-            count,
-            np.uint64,
-            "block long, doc_ids binary, held binary, sizes binary, words binary, keys binary, totals binary, new long",
+    fields = "block long, doc_ids binary, held binary, sizes binary, words binary, keys binary, totals binary, new long"
+    columns = ("block", "doc_ids", "held", "sizes", "words", "keys")
+    # What was encoded is held by this table too.
+    counted = blocks.stored_in_parts(
+        spark,
+        (
+            blocks.with_answers(texts.select(*columns), totals, count, np.uint64, fields)
+            for totals, texts in zip(answers.used_up(), encoded.used_up(), strict=True)
         ),
+        "block",
         "language-model-counts",
     )
-    # What was encoded is held by this table too.
-    blocks.discard(docs.sparkSession, path)
-    width = tokens + blocks.total(counted, "new") + 1
+    width = tokens + blocks.total(counted.table(), "new") + 1
 
     def finish(cells: dict, found: np.ndarray) -> pa.Table:
         words, sizes = blocks.unpacked(cells["words"], np.uint32), blocks.unpacked(cells["sizes"], np.int64)
@@ -278,13 +277,13 @@ def score(docs: DataFrame, states: int = STATES, rounds: int = ROUNDS) -> DataFr
             }
         )
 
-    return blocks.with_answers(
-        counted.select("block", "doc_ids", "held", "sizes", "words", "keys", "totals"),
-        train(counted, buckets, states, rounds),
-        finish,
-        _row(states),
-        "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
+    fields = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    model = train(counted, buckets, states, rounds)
+    scored = (
+        blocks.with_answers(texts.select(*columns, "totals"), known, finish, _row(states), fields)
+        for known, texts in zip(model.used_up(), counted.used_up(), strict=True)
     )
+    return blocks.stored_in_parts(spark, scored, "doc_id", "language-model-scores").table()
 
 
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
