@@ -12,6 +12,7 @@ from timberline.operators import measures as M
 from timberline.operators import reports as R
 from timberline.operators import species as SP
 from timberline.operators import worksites as W
+from timberline.plans import analytics, extraction
 from timberline.sources import report_files as RF
 
 
@@ -164,6 +165,38 @@ def test_log_tables_keep_positions(spark):
     assert logs == [(1, 0.5), (2, 0.375)]
 
 
+def test_log_tables_need_only_a_part_of_each_stem(spark):
+    s1 = X.stem(1, 1, 200, [(400, [("m3sub", 0.5), ("m3sob", 0.6)]), (None, [("m3sub", None), ("m3sub", 0.125)]), (300, [])])
+    # The same measures under bark, but another stem.
+    s2 = X.stem(1, 1, 200, [(400, [("m3sub", 0.5), ("m3sob", 0.7)]), (None, [("m3sub", None), ("m3sub", 0.125)]), (300, [])])
+    reports = _site(spark, [X.report(["A"], [(1, "Gran")], [s1, s2]), X.report(["A"], [(1, "Gran")], [s1])])
+    whole, part = R.distinct_valid_stems(reports), R.distinct_valid_stems(reports, part=M.log_part(["m3sub"]))
+    for table in (M.log_dataset, M.log_volumes):
+        rows = [sorted(map(str, table(stems).collect())) for stems in (whole, part)]
+        assert rows[0] == rows[1] and len(rows[0]) == 6
+
+
+LOG_JOBS = [
+    extraction.log_dataset,
+    extraction.log_volumes,
+    extraction.bark_measures,
+    extraction.stem_taper,
+    analytics.log_length_distribution,
+    analytics.log_diameter_classes,
+]
+
+
+@pytest.mark.parametrize("job", LOG_JOBS, ids=lambda job: job.__name__)
+def test_log_jobs_shuffle_no_whole_stems(spark, sf0001, job):
+    nodes, sent = [job(spark, sf0001)._jdf.queryExecution().optimizedPlan()], []
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+        if "Repartition" in node.nodeName():
+            sent.append(node.schema().catalogString())
+    assert sent and not any("StemCoordinates" in columns for columns in sent)
+
+
 def test_species_name_conflicts(spark):
     s1 = X.stem(1, 1, 200, [(400, [("m3sub", 0.5)])])
     reports = _site(spark, [X.report(["A"], [(1, "Tall"), (1, "tall"), (2, "Gran")], [s1])])

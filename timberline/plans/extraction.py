@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from timberline.operators import measures as M
 from timberline.operators import reports as R
 from timberline.operators import species as SP
 from timberline.plans import stored
+from timberline.schema import BUTT_OB, BUTT_UB, OVER_BARK, TOP_OB, TOP_UB, UNDER_BARK
 from timberline.sources.tables import read_harvest_reports
 
 # Worksite ids used by the published selection job: exact matches only, so
@@ -32,6 +35,11 @@ def _stems(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.distinct_valid_stems(_reports(spark, tables_dir))
 
 
+def _logs(spark: SparkSession, tables_dir: str, *categories: Sequence[str]) -> DataFrame:
+    """The distinct valid stems with no more than their logs' lengths, volumes and diameters of some categories."""
+    return R.distinct_valid_stems(_reports(spark, tables_dir), part=M.log_part(*categories))
+
+
 def _species_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The species dimension, read without log volumes and bark functions."""
     return SP.species_groups(R.valid_reports(read_harvest_reports(spark, tables_dir, *SP.SPECIES_INPUT)))
@@ -74,12 +82,12 @@ def select_worksites(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def log_volumes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Under-bark (m3sub) volume entries of every log of the distinct valid stems."""
-    return M.log_volumes(_stems(spark, tables_dir), "m3sub")
+    return M.log_volumes(_logs(spark, tables_dir, ["m3sub"]), "m3sub")
 
 
 def log_volumes_m3sob(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Over-bark (m3sob) volume entries of every log of the distinct valid stems."""
-    return M.log_volumes(_stems(spark, tables_dir), "m3sob")
+    return M.log_volumes(_logs(spark, tables_dir, ["m3sob"]), "m3sob")
 
 
 def species_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,12 +146,12 @@ def species_percentages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def log_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per log of the distinct valid stems."""
-    return M.log_dataset(_stems(spark, tables_dir))
+    return M.log_dataset(_logs(spark, tables_dir, [UNDER_BARK]))
 
 
 def bark_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Butt and top diameters and volumes, under and over bark, per stem."""
-    return M.bark_measures(_stems(spark, tables_dir))
+    return M.bark_measures(_logs(spark, tables_dir, [UNDER_BARK, OVER_BARK], [BUTT_UB, BUTT_OB, TOP_UB, TOP_OB]))
 
 
 def filter_harvest_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,4 +176,4 @@ def species_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stem_taper(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Under-bark diameter loss per metre for every distinct valid stem."""
-    return M.stem_taper(_stems(spark, tables_dir))
+    return M.stem_taper(_logs(spark, tables_dir, [], [BUTT_UB, TOP_UB]))
