@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import zlib
 from pathlib import Path
 
@@ -95,6 +96,20 @@ def test_finding_repeats_leaves_no_finished_steps_on_disk(spark):
     assert kept() == before
 
 
+def test_each_step_that_finds_repeats_needs_one_python_process(table, monkeypatch):
+    plans, store = [], blocks.stored_at
+
+    def seen(df, path, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, path, *args)
+
+    monkeypatch.setattr(blocks, "stored_at", seen)
+    repeated_text.unrepeated(table)
+    steps = [re.findall(r"Exchange|FileScan|(?:Map|Groups)InArrow", plan) for plan in plans]
+    assert any("MapInArrow" in names for names in steps)
+    assert not [names for names in steps for a, b in zip(names, names[1:]) if a == "MapInArrow" and b.endswith("InArrow")]
+
+
 def test_items_are_found_where_enough_of_their_shingles_are(spark, table, docs):
     items = {1: docs[82], 2: docs[70][:150], 3: "never seen in any of these texts at all", 4: "", 5: None, 6: "one"}
     found = contamination.contaminated(table, spark.createDataFrame(list(items.items()), "item_id long, text string"))
