@@ -229,7 +229,7 @@ versions AS (
 """
 
 CURRENT_STEMS_SQL = _VERSIONS + """
-SELECT worksite_id, stem_key, versions, received_at, harvest_date, Length, Volume,
+SELECT worksite_id, stem_key, versions, received_at AT TIME ZONE 'UTC', harvest_date, Length, Volume,
        stem.SingleTreeProcessedStem.DBH, stem.SpeciesGroupKey
 FROM (
     SELECT *, count(*) OVER (PARTITION BY worksite_id, stem_key, alone) AS versions,
@@ -277,7 +277,7 @@ lacking AS (
     JOIN versions v USING (worksite_id) LEFT JOIN stored s ON s.name = a.name
     WHERE s.last_modified IS NULL OR v.received_at > s.last_modified GROUP BY a.name
 )
-SELECT a.name, a.request_id, s.last_modified, coalesce(l.n, 0),
+SELECT a.name, a.request_id, s.last_modified AT TIME ZONE 'UTC', coalesce(l.n, 0),
        CASE WHEN s.last_modified IS NULL THEN 'missing' WHEN l.n > 0 THEN 'outdated' ELSE 'current' END
 FROM accepted a LEFT JOIN stored s USING (name) LEFT JOIN lacking l USING (name)
 """
